@@ -51,10 +51,11 @@ def _accent_table() -> tuple[str, str]:
 _ACCENTED, _BASE = _accent_table()
 
 
-def fold_symbol(c: Column | str) -> Column:
-    """Comparison key of a symbol: stripped, accents removed, lower-cased.
+def fold_symbol(c: Column | str, strip: bool = True) -> Column:
+    """Comparison key of a symbol: accents removed, lower-cased and (by default) stripped.
 
     Two symbols with the same key collide under a case- and
     accent-insensitive unique key.
     """
-    return F.lower(F.translate(strip_ws(c), _ACCENTED, _BASE))
+    c = strip_ws(c) if strip else _col(c)
+    return F.lower(F.translate(c, _ACCENTED, _BASE))

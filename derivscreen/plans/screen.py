@@ -269,3 +269,80 @@ def daily_screen_full_ban(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAILY_SCREEN_SQL = screen_sql()
 BACKFILL_SCREEN_REQUEST_EXPIRY_SQL = screen_sql(expiry_from="request_date")
 DAILY_SCREEN_FULL_BAN_SQL = screen_sql(skip_rows=0)
+
+
+# Stages counted per requested date, in screen order.
+STAGES = [
+    "trades_read",
+    "trades_liquid",
+    "volatility_read",
+    "volatility_above_mean",
+    "bans",
+    "joined",
+    "after_ban",
+    "written",
+]
+
+
+def screen_stage_counts(run: DailyScreen) -> DataFrame:
+    """Rows surviving each stage of ``run`` per requested date; every stage present (0 when empty)."""
+
+    def per_trade_date(df: DataFrame, stage: str) -> DataFrame:
+        return df.groupBy("trade_date").count().select("trade_date", F.lit(stage).alias("stage"), "count")
+
+    trades_read = ingest_trades(run.inputs.trades, run.trade_dates)
+    by_trade_date = (
+        per_trade_date(trades_read, "trades_read")
+        .unionByName(per_trade_date(run.liquid, "trades_liquid"))
+        .unionByName(per_trade_date(run.volatility, "volatility_read"))
+        .unionByName(per_trade_date(run.above_mean, "volatility_above_mean"))
+        .unionByName(per_trade_date(run.joined, "joined"))
+        .unionByName(per_trade_date(run.after_ban, "after_ban"))
+    )
+    dates = run.resolved.select("request_date", "trade_date", "ban_date")
+    counted = (
+        dates.join(by_trade_date, "trade_date")
+        .select("request_date", "stage", "count")
+        .unionByName(
+            dates.join(run.bans.groupBy("ban_date").count(), "ban_date").select(
+                "request_date", F.lit("bans").alias("stage"), "count"
+            )
+        )
+        .unionByName(
+            run.result.groupBy("request_date").count().select(
+                "request_date", F.lit("written").alias("stage"), "count"
+            )
+        )
+    )
+    frame = dates.select("request_date", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
+    return frame.join(counted, ["request_date", "stage"], "left").select(
+        "request_date", "stage", F.coalesce("count", F.lit(0)).cast("bigint").alias("row_count")
+    )
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows surviving each stage of the screen per requested date, as a table."""
+    return screen_stage_counts(DailyScreen(spark, ScreenInputs.load(spark, tables_dir)))
+
+
+STAGE_COUNTS_SQL = (
+    screen_sql().replace("\nSELECT k.symbol", ",\nscreen AS (SELECT k.symbol", 1)
+    + """),
+counts AS (
+  SELECT r.request_date, 'trades_read' AS stage, count(*) AS n FROM resolved r JOIN trades t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT r.request_date, 'trades_liquid', count(*) FROM resolved r JOIN liquid t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT r.request_date, 'volatility_read', count(*) FROM resolved r JOIN vol t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT r.request_date, 'volatility_above_mean', count(*) FROM resolved r JOIN above t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT r.request_date, 'bans', count(*) FROM resolved r JOIN bans t ON t.ban_date = r.ban_date WHERE t.symbol IS NOT NULL GROUP BY 1
+  UNION ALL SELECT r.request_date, 'joined', count(*) FROM resolved r JOIN joined t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT r.request_date, 'after_ban', count(*) FROM resolved r JOIN after_ban t ON t.trade_date = r.trade_date GROUP BY 1
+  UNION ALL SELECT request_date, 'written', count(*) FROM screen GROUP BY 1
+),
+frame AS (
+  SELECT request_date, unnest(['trades_read', 'trades_liquid', 'volatility_read', 'volatility_above_mean',
+                               'bans', 'joined', 'after_ban', 'written']) AS stage
+  FROM resolved
+)
+SELECT f.request_date, f.stage, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM frame f LEFT JOIN counts c ON c.request_date = f.request_date AND c.stage = f.stage"""
+)

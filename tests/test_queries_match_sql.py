@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck, tables
-from derivscreen.plans import feed_jobs, screen
+from derivscreen.plans import calendar_jobs, feed_jobs, history_jobs, screen
 
 CASES = {
     "daily_screen": (screen.daily_screen, screen.DAILY_SCREEN_SQL),
@@ -24,7 +24,13 @@ CASES = {
     "exclude_banned": (feed_jobs.exclude_banned, feed_jobs.EXCLUDE_BANNED_SQL),
     "percentile_scores": (feed_jobs.percentile_scores, feed_jobs.PERCENTILE_SCORES_SQL),
     "dedup_keep_last": (feed_jobs.dedup_keep_last, feed_jobs.DEDUP_KEEP_LAST_SQL),
+    "stage_counts": (screen.stage_counts, screen.STAGE_COUNTS_SQL),
 }
+for _module in (calendar_jobs, history_jobs):
+    for _const in dir(_module):
+        if _const.endswith("_SQL") and not _const.startswith("_"):
+            _name = _const[: -len("_SQL")].lower()
+            CASES[_name] = (getattr(_module, _name), getattr(_module, _const))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
