@@ -170,19 +170,20 @@ def duplicate_keys(df: DataFrame, date_col: str = "request_date") -> DataFrame:
     return keyed.groupBy(date_col, "_key").count().where(F.col("count") > 1).select(date_col, "_key")
 
 
-def validate(history: DataFrame) -> DataFrame:
+def validate(history: DataFrame, dates_as_text: bool = True) -> DataFrame:
     """Every stored row that breaks a constraint, with all its broken rules sorted.
 
     ``duplicate_key`` marks rows sharing ``request_date`` and a symbol equal
     under case- and accent-insensitive comparison; the colliding keys come
     from an aggregate joined back, so no key is gathered into one task.
+    ``dates_as_text`` is False for screen rows, whose dates are typed.
     """
     dups = broadcast_small(duplicate_keys(history).withColumn("_dup", F.lit(True)))
     flagged = history.withColumn("_key", fold_symbol("symbol", strip=False)).join(
         dups, ["request_date", "_key"], "left"
     )
     rules = F.array_union(
-        violation_rules(flagged),
+        violation_rules(flagged, dates_as_text),
         F.array_compact(F.array(_rule(F.col("_dup").isNotNull(), "duplicate_key"))),
     )
     return (

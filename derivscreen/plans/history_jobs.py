@@ -239,3 +239,69 @@ SELECT s.symbol, s.request_date, p.trade_volume AS old_volume, s.trade_volume AS
         OR p.percentile_volatility IS DISTINCT FROM s.percentile_volatility
         OR p.average_percentile_desc IS DISTINCT FROM s.average_percentile_desc) AS changed
 FROM screen s JOIN parsed p ON p.symbol = s.symbol AND p.request_date = s.request_date"""
+
+
+def sequential_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history left by replaying every request as its own daily run, in request order.
+
+    Each request's run rewrites the keys its date produces, stamped with its
+    own run date, so after the replay every produced key carries the last
+    request of its date (the largest ``(requested_at, request_id)``) and
+    keys never produced keep their stored rows. That is one upsert of the
+    screen whose run date comes from each date's latest request, computed
+    here as a single set-based plan.
+    """
+    from derivscreen.plans.refresh import typed_history
+
+    return typed_history(
+        h.upsert_rows(parsed_history(spark, tables_dir), daily_screen(spark, tables_dir))
+    )
+
+
+def load_history_into_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Load the stored history into the typed result table once.
+
+    Rows breaking a constraint other than the duplicate key go to
+    ``<table_root>_quarantine`` with their rules; of the rest, one row per
+    key (symbol compared ignoring case and accents) is loaded, all of its
+    values from one stored row. Returns the loaded rows.
+    """
+    from derivscreen.session import run_folder
+    from derivscreen.sources.history import ResultTable
+
+    table_root = table_root or run_folder(spark, "result_table")
+    stored = stored_history(spark, tables_dir)
+    with_rules = stored.withColumn(
+        "_rules",
+        F.array_sort(F.array_distinct(h.violation_rules(stored))),
+    )
+    quarantined = with_rules.where(F.size("_rules") > 0)
+    quarantined.withColumnRenamed("_rules", "violations").write.mode("overwrite").parquet(
+        f"{table_root}_quarantine"
+    )
+    valid = h.parse_history(with_rules.where(F.size("_rules") == 0).drop("_rules"))
+    key = ["request_date", "_key"]
+    payload = [c for c, _ in h.TABLE_COLUMNS]
+    one_per_key = (
+        valid.withColumn("_key", h.fold_symbol("symbol", strip=False))
+        .groupBy(*key)
+        .agg(F.max(F.struct(*payload)).alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in payload])
+    )
+    table = ResultTable(spark, table_root)
+    table.create_if_absent()
+    table.upsert(h.conform(one_per_key))
+    return table.read().select(*payload)
+
+
+SEQUENTIAL_REQUEST_REPLAY_SQL = _SCREEN_AND_PARSED + """
+SELECT symbol, trade_volume, daily_volatility, CAST(percentile_volume AS INTEGER) AS percentile_volume,
+       CAST(percentile_volatility AS INTEGER) AS percentile_volatility,
+       CAST(average_percentile AS INTEGER) AS average_percentile, average_percentile_desc, expiry_date,
+       processed_timestamp, request_date, year_month
+FROM parsed p
+WHERE NOT EXISTS (SELECT 1 FROM screen s WHERE s.symbol = p.symbol AND s.request_date = p.request_date)
+UNION ALL
+SELECT symbol, trade_volume, daily_volatility, percentile_volume, percentile_volatility, average_percentile,
+       average_percentile_desc, expiry_date, processed_timestamp, request_date, strftime(request_date, '%Y%m')
+FROM screen"""
