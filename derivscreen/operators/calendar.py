@@ -104,20 +104,30 @@ def trading_calendar(
         .withColumn("year", F.year("cal_date"))
         .withColumn("open_day", F.when(~F.col("is_closed"), F.col("cal_date")))
     )
-    after = Window.partitionBy("year").orderBy("cal_date").rowsBetween(1, Window.unboundedFollowing)
-    within_year = flagged.withColumn("next_in_year", F.min("open_day").over(after))
+    in_year = Window.partitionBy("year").orderBy("cal_date")
+    after = in_year.rowsBetween(1, Window.unboundedFollowing)
+    before = in_year.rowsBetween(Window.unboundedPreceding, -1)
+    within_year = flagged.withColumn("next_in_year", F.min("open_day").over(after)).withColumn(
+        "prev_in_year", F.max("open_day").over(before)
+    )
 
-    # First open day of any later year, for days near a year end.
-    first_open = flagged.groupBy("year").agg(F.min("open_day").alias("first_open"))
+    # First and last open day of any later / earlier year, for days near a year end.
+    per_year = flagged.groupBy("year").agg(
+        F.min("open_day").alias("first_open"), F.max("open_day").alias("last_open")
+    )
     later = Window.orderBy("year").rowsBetween(1, Window.unboundedFollowing)
-    year_next = first_open.select(
-        "year", F.min("first_open").over(later).alias("next_year_open")
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    year_edges = per_year.select(
+        "year",
+        F.min("first_open").over(later).alias("next_year_open"),
+        F.max("last_open").over(earlier).alias("prev_year_open"),
     )
     cal = (
-        within_year.join(F.broadcast(year_next), "year")
+        within_year.join(F.broadcast(year_edges), "year")
         .select(
             *CALENDAR_COLUMNS[:-1],
             F.coalesce("next_in_year", "next_year_open").alias("next_open_day"),
+            F.coalesce("prev_in_year", "prev_year_open").alias("prev_open_day"),
         )
         .cache()
     )
