@@ -138,6 +138,13 @@ def feed_availability(resolved: DataFrame, inputs: ScreenInputs, calendar: Tradi
     return flagged.withColumn("status", status)
 
 
+RESULT_SCHEMA = (
+    "symbol string, trade_volume bigint, daily_volatility double, percentile_volume int, "
+    "percentile_volatility int, average_percentile int, average_percentile_desc string, "
+    "expiry_date date, processed_timestamp date, request_date date"
+)
+
+
 class DailyScreen:
     """Lazily built stages of one screen run.
 
@@ -147,6 +154,10 @@ class DailyScreen:
     a date produced no rows.
     """
 
+    @staticmethod
+    def result_schema() -> str:
+        return RESULT_SCHEMA
+
     def __init__(
         self,
         spark: SparkSession,
