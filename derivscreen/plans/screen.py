@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ from derivscreen.sources.feeds import (
     DEFAULT_BAN_SKIP_ROWS,
     holiday_dates,
     ingest_trades,
+    scoped_latest_copies,
     ingest_volatility,
     parse_ban_lines,
 )
@@ -98,34 +100,29 @@ def effective_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def feed_availability(resolved: DataFrame, inputs: ScreenInputs, calendar: TradingCalendar) -> DataFrame:
-    """Whether each resolved date has trades, volatility and ban files, and the resulting status."""
+def feed_availability(
+    resolved: DataFrame, trade_files: DataFrame, vol_files: DataFrame, ban_files: DataFrame
+) -> DataFrame:
+    """Whether each resolved date has trades, volatility and ban files, and the resulting status.
 
-    def dates_with_files(raw: DataFrame, fmt: str, name: str) -> DataFrame:
-        found = (
-            raw.select(file_date("src_file", fmt).alias(name))
-            .where(F.col(name).isNotNull())
-            .distinct()
-            .withColumn(f"_has_{name}", F.lit(True))
-        )
-        return calendar.by_date(found, name)
+    The ``*_files`` tables list the landed files of the resolved dates (one
+    row per file, with its name date), so no feed is scanned again.
+    """
+
+    def flag(files: DataFrame, date_col: str, name: str) -> DataFrame:
+        return files.select(date_col).distinct().withColumn(name, F.lit(True))
 
-    trades = dates_with_files(inputs.trades, TRADES_NAME_DATE, "trade_date")
-    vols = dates_with_files(inputs.volatility, VOLATILITY_NAME_DATE, "trade_date").withColumnRenamed(
-        "_has_trade_date", "_has_vol"
-    )
-    bans = dates_with_files(inputs.ban_lines, BANS_NAME_DATE, "ban_date")
     flagged = (
-        resolved.join(trades, "trade_date", "left")
-        .join(vols, "trade_date", "left")
-        .join(bans, "ban_date", "left")
+        resolved.join(flag(trade_files, "trade_date", "_has_trades"), "trade_date", "left")
+        .join(flag(vol_files, "trade_date", "_has_vol"), "trade_date", "left")
+        .join(flag(ban_files, "ban_date", "_has_bans"), "ban_date", "left")
         .select(
             "request_date",
             "trade_date",
             "ban_date",
-            F.coalesce("_has_trade_date", F.lit(False)).alias("has_trades"),
+            F.coalesce("_has_trades", F.lit(False)).alias("has_trades"),
             F.coalesce("_has_vol", F.lit(False)).alias("has_volatility"),
-            F.coalesce("_has_ban_date", F.lit(False)).alias("has_bans"),
+            F.coalesce("_has_bans", F.lit(False)).alias("has_bans"),
         )
     )
     status = (
@@ -191,20 +188,42 @@ class DailyScreen:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return feed_availability(self.resolved, self.inputs, self.calendar)
+        return feed_availability(self.resolved, self.trade_files, self.volatility_files, self.ban_files)
 
     @cached_property
     def trade_dates(self) -> DataFrame:
         return self.calendar.by_date(self.resolved.select("trade_date").distinct(), "trade_date")
 
+    @cached_property
+    def ban_dates(self) -> DataFrame:
+        return self.calendar.by_date(self.resolved.select("ban_date").distinct(), "ban_date")
+
+    @cached_property
+    def trade_files(self) -> DataFrame:
+        """Latest copy of every trades file of the resolved trading days."""
+        return scoped_latest_copies(self.inputs.trades, TRADES_NAME_DATE, self.trade_dates, "trade_date")
+
+    @cached_property
+    def volatility_files(self) -> DataFrame:
+        return scoped_latest_copies(self.inputs.volatility, VOLATILITY_NAME_DATE, self.trade_dates, "trade_date")
+
+    @cached_property
+    def ban_files(self) -> DataFrame:
+        return scoped_latest_copies(self.inputs.ban_lines, BANS_NAME_DATE, self.ban_dates, "ban_date")
+
     @cached_property
     def liquid(self) -> DataFrame:
-        trades = ingest_trades(self.inputs.trades, self.trade_dates, where=liquid_predicate())
+        trades = ingest_trades(
+            self.inputs.trades, self.trade_dates, where=liquid_predicate(),
+            latest=self.trade_files.select("src_file", "landed_at"),
+        )
         return trades.select(*LIQUID_COLUMNS)
 
     @cached_property
     def volatility(self) -> DataFrame:
-        return ingest_volatility(self.inputs.volatility, self.trade_dates)
+        return ingest_volatility(
+            self.inputs.volatility, self.trade_dates, latest=self.volatility_files.select("src_file", "landed_at")
+        )
 
     @cached_property
     def above_mean(self) -> DataFrame:
@@ -212,8 +231,10 @@ class DailyScreen:
 
     @cached_property
     def bans(self) -> DataFrame:
-        ban_dates = self.calendar.by_date(self.resolved.select("ban_date").distinct(), "ban_date")
-        return parse_ban_lines(self.inputs.ban_lines, self.skip_rows, dates=ban_dates)
+        return parse_ban_lines(
+            self.inputs.ban_lines, self.skip_rows, dates=self.ban_dates,
+            latest=self.ban_files.select("src_file", "landed_at"),
+        )
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -225,9 +246,10 @@ class DailyScreen:
 
     @cached_property
     def scored(self) -> DataFrame:
-        # Materialise the candidates in the checkpoint folder: the ranking
-        # measures them before choosing its plan, then reads them again.
-        candidates = self.after_ban.drop("ban_date").checkpoint(eager=True)
+        # Materialise the candidates once (memory, spilling to disk; lost
+        # blocks are recomputed): the ranking measures them before choosing
+        # its plan, then reads them again.
+        candidates = self.after_ban.drop("ban_date").persist(StorageLevel.MEMORY_AND_DISK)
         return self.scorer(candidates, group_bound=self.calendar.n_days)
 
     @cached_property
@@ -301,7 +323,9 @@ def screen_stage_counts(run: DailyScreen) -> DataFrame:
     def per_trade_date(df: DataFrame, stage: str) -> DataFrame:
         return df.groupBy("trade_date").count().select("trade_date", F.lit(stage).alias("stage"), "count")
 
-    trades_read = ingest_trades(run.inputs.trades, run.trade_dates)
+    trades_read = ingest_trades(
+        run.inputs.trades, run.trade_dates, latest=run.trade_files.select("src_file", "landed_at")
+    )
     by_trade_date = (
         per_trade_date(trades_read, "trades_read")
         .unionByName(per_trade_date(run.liquid, "trades_liquid"))

@@ -31,7 +31,7 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
 
 
-def keep_current(lines: DataFrame, raw: DataFrame) -> DataFrame:
+def keep_current(lines: DataFrame, raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Rows of ``lines`` from their file's latest copy, one per ``(src_file, line_no)``.
 
     ``lines`` is ``raw`` or a row-filtered projection of it that still
@@ -40,7 +40,8 @@ def keep_current(lines: DataFrame, raw: DataFrame) -> DataFrame:
     ``landed_at`` and ``line_no`` are copies of one line, so a ``distinct``
     over the projection (a hash aggregate) removes the repeats.
     """
-    latest = broadcast_small(latest_copies(raw))
+    if latest is None:
+        latest = broadcast_small(latest_copies(raw))
     return lines.join(latest, ["src_file", "landed_at"], "left_semi").distinct()
 
 
@@ -87,18 +88,28 @@ def ingest_trades(
     raw: DataFrame,
     dates: DataFrame | None = None,
     where: Column | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Current trades lines as a typed contract table.
 
     Lines whose expiry is not a real ``yyyy-MM-dd`` date are left out.
     ``dates`` (a ``trade_date`` column) limits the files read; ``where`` is
-    an extra filter over the typed columns applied before de-duplication.
+    an extra filter over the typed columns applied before de-duplication;
+    ``latest`` the files' latest copies when already known.
     """
     scoped = restrict_to_dates(raw, TRADES_NAME_DATE, dates, "trade_date")
     typed = _typed_trades(scoped).where(F.col("contract_expiry").isNotNull())
     if where is not None:
         typed = typed.where(where)
-    return keep_current(typed, scoped).select(*TRADES_COLUMNS)
+    return keep_current(typed, scoped, latest).select(*TRADES_COLUMNS)
+
+
+def scoped_latest_copies(raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str) -> DataFrame:
+    """Latest copy of each file whose name date is in ``dates``, with that date; measured and broadcast."""
+    scoped = restrict_to_dates(raw, fmt, dates, date_col)
+    return broadcast_small(
+        scoped.groupBy("src_file", date_col).agg(F.max("landed_at").alias("landed_at"))
+    )
 
 
 def current_trade_lines(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
@@ -112,7 +123,9 @@ def current_trade_lines(raw: DataFrame, dates: DataFrame | None = None) -> DataF
 VOLATILITY_COLUMNS = ["trade_date", "src_file", "source_order", "symbol", "daily_volatility"]
 
 
-def ingest_volatility(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+def ingest_volatility(
+    raw: DataFrame, dates: DataFrame | None = None, latest: DataFrame | None = None
+) -> DataFrame:
     """Current volatility lines: symbol kept exactly, NaN turned into NULL."""
     scoped = restrict_to_dates(raw, VOLATILITY_NAME_DATE, dates, "trade_date")
     m = F.col("applicable_daily_vol")
@@ -125,7 +138,7 @@ def ingest_volatility(raw: DataFrame, dates: DataFrame | None = None) -> DataFra
         "symbol",
         F.when(F.isnan(m), F.lit(None).cast("double")).otherwise(m).alias("daily_volatility"),
     )
-    return keep_current(typed, scoped).select(*VOLATILITY_COLUMNS)
+    return keep_current(typed, scoped, latest).select(*VOLATILITY_COLUMNS)
 
 
 def current_volatility_lines(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
@@ -144,6 +157,7 @@ def parse_ban_lines(
     raw: DataFrame,
     skip_rows: int = DEFAULT_BAN_SKIP_ROWS,
     dates: DataFrame | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Banned symbols per ban date from raw ban-list lines.
 
@@ -159,6 +173,7 @@ def parse_ban_lines(
     lines = keep_current(
         scoped.where(~F.col("line").rlike(r"^\s*$")),
         scoped,
+        latest,
     ).select("ban_date", "src_file", "line_no", "line")
     position = F.row_number().over(Window.partitionBy("src_file").orderBy("line_no"))
     entries = lines.withColumn("_pos", position).where(F.col("_pos") > F.lit(1 + skip_rows))
