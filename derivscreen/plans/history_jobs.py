@@ -305,3 +305,22 @@ UNION ALL
 SELECT symbol, trade_volume, daily_volatility, percentile_volume, percentile_volatility, average_percentile,
        average_percentile_desc, expiry_date, processed_timestamp, request_date, strftime(request_date, '%Y%m')
 FROM screen"""
+
+
+def upsert_result_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the conformed daily screen into the typed result table; returns its rows without ``created_at``.
+
+    The table is keyed by ``(symbol, request_date)`` with symbols compared
+    ignoring case and accents; matching rows take every supplied column and
+    keep their creation time. Without ``table_root`` a new, empty table is
+    created under the checkpoint root.
+    """
+    from derivscreen.session import run_folder
+    from derivscreen.sources.history import ResultTable
+
+    table = ResultTable(spark, table_root or run_folder(spark, "result_table"))
+    table.upsert(h.conform(daily_screen(spark, tables_dir)))
+    return table.read().select(*[c for c, _ in h.TABLE_COLUMNS])
+
+
+UPSERT_RESULT_TABLE_SQL = CONFORM_RESULT_SQL
