@@ -1 +1 @@
-"""Readers of landed feed tables, reference lists and stored history."""
+"""Readers of landed feed tables, holiday lists and stored history."""

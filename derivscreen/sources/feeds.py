@@ -149,7 +149,7 @@ def current_volatility_lines(raw: DataFrame, dates: DataFrame | None = None) ->
 
 # Ban list -----------------------------------------------------------------
 
-# Lines skipped after each ban file's title line, as the original job does.
+# Ban-list lines skipped after each file's title line by default.
 DEFAULT_BAN_SKIP_ROWS = 1
 
 
