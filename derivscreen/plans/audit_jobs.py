@@ -33,7 +33,9 @@ def quarantine_bad_trade_lines(spark: SparkSession, tables_dir: str, out: str |
     in ``<out>/clean`` (lines breaking no rule); returns the quarantine.
     """
     out = out or run_folder(spark, "quarantine_bad_trade_lines")
-    lines = feeds.current_trade_lines(_raw(spark, tables_dir, "fo_trades")).checkpoint(eager=True)
+    lines = feeds.current_trade_lines(
+        _raw(spark, tables_dir, "fo_trades"), columns=["tckr_symb", "fin_instrm_tp", "xpry_dt", "ttl_tradg_vol"]
+    ).checkpoint(eager=True)
     found = audits.bad_trade_lines(lines)
     found.write.mode("overwrite").parquet(f"{out}/quarantine")
     lines.join(found.select("src_file", "line_no").distinct(), ["src_file", "line_no"], "left_anti").drop(
@@ -63,7 +65,10 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volatility_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current volatility lines breaking the feed's own rules."""
-    return audits.volatility_line_checks(feeds.current_volatility_lines(_raw(spark, tables_dir, "fo_volatility")))
+    columns = ["symbol", "applicable_daily_vol", *audits.NON_NEGATIVE_VOLATILITY]
+    return audits.volatility_line_checks(
+        feeds.current_volatility_lines(_raw(spark, tables_dir, "fo_volatility"), columns=columns)
+    )
 
 
 def cross_feed_symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +154,7 @@ def unrequested_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trade_date",
     )
     uncovered = cal.by_date(trade_dates.join(covered, "trade_date", "left_anti"), "trade_date")
-    lines = feeds.current_trade_lines(raw, uncovered)
+    lines = feeds.current_trade_lines(raw, uncovered, columns=[])
     return lines.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n_lines"))
 
 

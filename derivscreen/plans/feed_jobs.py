@@ -52,8 +52,9 @@ def ingest_trades_feed(spark: SparkSession, tables_dir: str, archive: str | None
     """
     archive = archive or run_folder(spark, "ingest_trades_feed")
     raw = _trades(spark, tables_dir)
-    scoped = feeds.restrict_to_dates(raw, TRADES_NAME_DATE, None, "trade_date")
-    lines = feeds.keep_current(scoped, scoped).select(
+    lines = feeds.current_trade_lines(
+        raw, columns=["tckr_symb", "fin_instrm_tp", "xpry_dt", "ttl_tradg_vol"]
+    ).select(
         "trade_date",
         "src_file",
         F.col("line_no").alias("source_order"),
@@ -67,8 +68,11 @@ def ingest_trades_feed(spark: SparkSession, tables_dir: str, archive: str | None
     bad = lines.where(F.col("contract_expiry").isNull()).select(
         "trade_date", "src_file", "source_order", F.lit("bad_expiry").alias("rule"), "raw_expiry"
     )
+    # Sorting each task's rows by date before the partitioned write keeps one
+    # open file per task at a time, however many dates a task holds.
     (
-        good.write.mode("overwrite")
+        good.sortWithinPartitions("trade_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
         .parquet(f"{archive}/trades")
@@ -82,7 +86,8 @@ def ingest_volatility_feed(spark: SparkSession, tables_dir: str, archive: str |
     archive = archive or run_folder(spark, "ingest_volatility_feed")
     vol = feeds.ingest_volatility(read_table(spark, tables_dir, "fo_volatility"))
     (
-        vol.write.mode("overwrite")
+        vol.sortWithinPartitions("trade_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
         .parquet(f"{archive}/volatility")

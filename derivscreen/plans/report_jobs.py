@@ -69,7 +69,9 @@ def monthly_symbol_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trade date: size and make-up of the trades feed and its liquid monthly futures."""
     cal = feed_calendar(spark, tables_dir)
-    lines = feeds.current_trade_lines(read_table(spark, tables_dir, "fo_trades"))
+    lines = feeds.current_trade_lines(
+        read_table(spark, tables_dir, "fo_trades"), columns=["tckr_symb", "fin_instrm_tp", "ttl_tradg_vol"]
+    )
     return reports.feed_stats(lines, _liquid(spark, tables_dir), cal.n_days)
 
 
@@ -94,7 +96,8 @@ def approx_volume_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_distinct_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct symbols per trade date in the trades feed."""
-    return reports.approx_distinct_symbols(feeds.current_trade_lines(read_table(spark, tables_dir, "fo_trades")))
+    lines = feeds.current_trade_lines(read_table(spark, tables_dir, "fo_trades"), columns=["tckr_symb"])
+    return reports.approx_distinct_symbols(lines)
 
 
 def approx_percentile_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +107,8 @@ def approx_percentile_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ewma_volatility_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's daily volatility recomputed by the EWMA recursion, beside the published value."""
-    lines = feeds.current_volatility_lines(read_table(spark, tables_dir, "fo_volatility"))
+    columns = ["symbol", "underlying_log_return", "prev_underlying_vol", "underlying_daily_vol"]
+    lines = feeds.current_volatility_lines(read_table(spark, tables_dir, "fo_volatility"), columns=columns)
     return reports.ewma_recompute(lines)
 
 

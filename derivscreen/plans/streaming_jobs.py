@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 from derivscreen.plans import sql_common as q
@@ -20,7 +21,7 @@ from derivscreen.sources import feeds
 from derivscreen.sources.tables import read_table, table_path
 from derivscreen.streaming.archive import CopyArchive, archived_trades, run_archive
 from derivscreen.streaming.landings import run_landing_status
-from derivscreen.streaming.screen import FEED_TABLES, StreamingScreen
+from derivscreen.streaming.screen import FEED_TABLES, SCREEN_COLUMNS, StreamingScreen
 
 
 def stream_source(tables_dir: str, name: str) -> str:
@@ -52,7 +53,10 @@ def streaming_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen every trade date as its trades, volatility and ban files land; returns the final rows."""
     folder = run_folder(spark, "streaming_screen")
-    schemas = {feed: read_table(spark, tables_dir, table).schema for feed, table in FEED_TABLES.items()}
+    schemas = {
+        feed: StructType([f for f in read_table(spark, tables_dir, table).schema if f.name in SCREEN_COLUMNS[feed]])
+        for feed, table in FEED_TABLES.items()
+    }
     holidays = feeds.holiday_dates(read_table(spark, tables_dir, "market_holidays"))
     job = StreamingScreen(spark, f"{folder}/state", schemas, holidays)
     sources = {feed: stream_source(tables_dir, table) for feed, table in FEED_TABLES.items()}

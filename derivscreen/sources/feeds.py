@@ -112,10 +112,21 @@ def scoped_latest_copies(raw: DataFrame, fmt: str, dates: DataFrame | None, date
     )
 
 
-def current_trade_lines(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
-    """Every current trades line with its raw columns plus ``trade_date``."""
+def current_trade_lines(
+    raw: DataFrame, dates: DataFrame | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Every current trades line with ``trade_date`` and its raw ``columns`` (all when None).
+
+    Projecting before the de-duplication keeps the shuffle to the columns
+    used (copies of a line are equal on any projection).
+    """
     scoped = restrict_to_dates(raw, TRADES_NAME_DATE, dates, "trade_date")
-    return keep_current(scoped, scoped)
+    keep = ["trade_date", "src_file", "landed_at", "line_no"]
+    if columns is not None:
+        scoped_cols = scoped.select(*keep, *[c for c in columns if c not in keep])
+    else:
+        scoped_cols = scoped
+    return keep_current(scoped_cols, scoped)
 
 
 # Volatility ---------------------------------------------------------------
@@ -141,10 +152,17 @@ def ingest_volatility(
     return keep_current(typed, scoped, latest).select(*VOLATILITY_COLUMNS)
 
 
-def current_volatility_lines(raw: DataFrame, dates: DataFrame | None = None) -> DataFrame:
-    """Every current volatility line with its raw columns plus ``trade_date``."""
+def current_volatility_lines(
+    raw: DataFrame, dates: DataFrame | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Every current volatility line with ``trade_date`` and its raw ``columns`` (all when None)."""
     scoped = restrict_to_dates(raw, VOLATILITY_NAME_DATE, dates, "trade_date")
-    return keep_current(scoped, scoped)
+    keep = ["trade_date", "src_file", "landed_at", "line_no"]
+    if columns is not None:
+        scoped_cols = scoped.select(*keep, *[c for c in columns if c not in keep])
+    else:
+        scoped_cols = scoped
+    return keep_current(scoped_cols, scoped)
 
 
 # Ban list -----------------------------------------------------------------

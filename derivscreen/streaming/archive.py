@@ -52,7 +52,8 @@ class CopyArchive:
             .withColumn("file_date", file_date("src_file", self.date_format))
         )
         (
-            rows.write.mode("overwrite")
+            rows.sortWithinPartitions("file_date", "src_file")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_date", "src_file")
             .parquet(f"{self.root}/rows")

@@ -32,6 +32,12 @@ from derivscreen.streaming.archive import CopyArchive
 
 FEED_TABLES = {"trades": "fo_trades", "volatility": "fo_volatility", "bans": "fo_ban_lines"}
 INDEX_SCHEMA = "request_date date, epoch bigint"
+# Landed columns the screen reads from each feed; the stream carries only these.
+SCREEN_COLUMNS = {
+    "trades": ["src_file", "line_no", "landed_at", "fin_instrm_tp", "tckr_symb", "xpry_dt", "ttl_tradg_vol"],
+    "volatility": ["src_file", "line_no", "landed_at", "symbol", "applicable_daily_vol"],
+    "bans": ["src_file", "line_no", "landed_at", "line"],
+}
 
 
 class StreamingScreen:
