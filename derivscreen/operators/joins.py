@@ -21,12 +21,17 @@ def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_MA
     return F.broadcast(df) if row_bound <= max_rows else df
 
 
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, keep: list[DataFrame] | None = None
+) -> DataFrame:
     """Materialise a derived lookup table and broadcast it when its measured size allows.
 
     For tables without a bound known in advance (one row per landed file,
     say). The table is persisted (memory, spilling to disk; a lost block is
-    recomputed from its short lineage) and counted in one job.
+    recomputed from its short lineage) and counted in one job. ``keep``
+    collects the persisted table so its owner can release it.
     """
     saved = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if keep is not None:
+        keep.append(saved)
     return broadcast_within(saved, saved.count(), max_rows)

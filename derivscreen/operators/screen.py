@@ -126,14 +126,16 @@ def join_trades_volatility(liquid: DataFrame, above: DataFrame) -> DataFrame:
     return t.join(v, ["trade_date", "symbol"]).select(*CANDIDATE_COLUMNS)
 
 
-def exclude_banned(candidates: DataFrame, bans: DataFrame, calendar: TradingCalendar) -> DataFrame:
+def exclude_banned(
+    candidates: DataFrame, bans: DataFrame, calendar: TradingCalendar, keep: list[DataFrame] | None = None
+) -> DataFrame:
     """Drop candidates listed on the ban list of the next open day after their trade date.
 
     ``bans`` has ``ban_date`` and ``symbol``; a day without a ban file
     removes nothing. Adds ``ban_date``.
     """
     with_ban_date = next_open_day(candidates, "trade_date", "ban_date", calendar)
-    listed = broadcast_small(bans.select("ban_date", "symbol"))
+    listed = broadcast_small(bans.select("ban_date", "symbol"), keep=keep)
     return with_ban_date.join(listed, ["ban_date", "symbol"], "left_anti").select(
         *CANDIDATE_COLUMNS, "ban_date"
     )

@@ -61,7 +61,9 @@ def refresh_history(
     same inputs changes nothing; an empty batch leaves the history as it
     was.
     """
-    batch = DailyScreen(spark, inputs).result.checkpoint(eager=True)
+    run = DailyScreen(spark, inputs)
+    batch = run.result.checkpoint(eager=True)
+    run.release()
     check_batch(batch)
     csv_history.upsert(batch)
     parquet_history.upsert(batch)

@@ -167,13 +167,22 @@ class DailyScreen:
             raise ValueError("expiry_from must be 'run_date' or 'request_date'")
         self.spark = spark
         self.inputs = inputs
+        self._held: list[DataFrame] = []
         self.skip_rows = skip_rows
         self.expiry_from = expiry_from
         self.scorer = scorer
 
     @cached_property
     def calendar(self) -> TradingCalendar:
-        return calendar_for_dates(self.spark, self.inputs.holidays, self.inputs.requests, "request_date")
+        cal = calendar_for_dates(self.spark, self.inputs.holidays, self.inputs.requests, "request_date")
+        self._held.append(cal.df)
+        return cal
+
+    def release(self) -> None:
+        """Drop the tables this run keeps in the session cache, once its results are written."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -201,15 +210,21 @@ class DailyScreen:
     @cached_property
     def trade_files(self) -> DataFrame:
         """Latest copy of every trades file of the resolved trading days."""
-        return scoped_latest_copies(self.inputs.trades, TRADES_NAME_DATE, self.trade_dates, "trade_date")
+        return scoped_latest_copies(
+            self.inputs.trades, TRADES_NAME_DATE, self.trade_dates, "trade_date", keep=self._held
+        )
 
     @cached_property
     def volatility_files(self) -> DataFrame:
-        return scoped_latest_copies(self.inputs.volatility, VOLATILITY_NAME_DATE, self.trade_dates, "trade_date")
+        return scoped_latest_copies(
+            self.inputs.volatility, VOLATILITY_NAME_DATE, self.trade_dates, "trade_date", keep=self._held
+        )
 
     @cached_property
     def ban_files(self) -> DataFrame:
-        return scoped_latest_copies(self.inputs.ban_lines, BANS_NAME_DATE, self.ban_dates, "ban_date")
+        return scoped_latest_copies(
+            self.inputs.ban_lines, BANS_NAME_DATE, self.ban_dates, "ban_date", keep=self._held
+        )
 
     @cached_property
     def liquid(self) -> DataFrame:
@@ -242,7 +257,7 @@ class DailyScreen:
 
     @cached_property
     def after_ban(self) -> DataFrame:
-        return exclude_banned(self.joined, self.bans, self.calendar)
+        return exclude_banned(self.joined, self.bans, self.calendar, keep=self._held)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -250,6 +265,7 @@ class DailyScreen:
         # blocks are recomputed): the ranking measures them before choosing
         # its plan, then reads them again.
         candidates = self.after_ban.drop("ban_date").persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(candidates)
         return self.scorer(candidates, group_bound=self.calendar.n_days)
 
     @cached_property

@@ -104,11 +104,13 @@ def ingest_trades(
     return keep_current(typed, scoped, latest).select(*TRADES_COLUMNS)
 
 
-def scoped_latest_copies(raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str) -> DataFrame:
+def scoped_latest_copies(
+    raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str, keep: list[DataFrame] | None = None
+) -> DataFrame:
     """Latest copy of each file whose name date is in ``dates``, with that date; measured and broadcast."""
     scoped = restrict_to_dates(raw, fmt, dates, date_col)
     return broadcast_small(
-        scoped.groupBy("src_file", date_col).agg(F.max("landed_at").alias("landed_at"))
+        scoped.groupBy("src_file", date_col).agg(F.max("landed_at").alias("landed_at")), keep=keep
     )
 
 

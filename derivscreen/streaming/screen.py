@@ -103,13 +103,15 @@ class StreamingScreen:
                 holidays=self.holidays,
                 requests=requests,
             )
+            run = DailyScreen(self.spark, inputs)
             (
-                DailyScreen(self.spark, inputs).result.withColumn("epoch", F.lit(epoch).cast("bigint"))
+                run.result.withColumn("epoch", F.lit(epoch).cast("bigint"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("request_date", "epoch")
                 .parquet(f"{self.root}/result")
             )
+            run.release()
         affected.select(F.col("d").alias("request_date"), F.lit(epoch).cast("bigint").alias("epoch")).write.mode(
             "append"
         ).parquet(f"{self.root}/result_index")
