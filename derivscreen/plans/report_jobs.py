@@ -204,3 +204,53 @@ rec AS (
 SELECT symbol, trade_date, sqrt(s) AS computed_vol, underlying_daily_vol AS published_vol,
        abs(sqrt(s) - underlying_daily_vol) AS abs_diff
 FROM rec"""
+
+
+def _underlying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from derivscreen.operators import analytics
+
+    lines = feeds.current_volatility_lines(
+        read_table(spark, tables_dir, "fo_volatility"),
+        columns=["symbol", "underlying_close", "applicable_daily_vol"],
+    )
+    return analytics.daily_underlying(lines)
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and trade date: moving averages, Bollinger bands, RSI, futures volume and open interest."""
+    from derivscreen.operators import analytics
+
+    trades = feeds.current_trade_lines(
+        read_table(spark, tables_dir, "fo_trades"),
+        columns=["tckr_symb", "fin_instrm_tp", "ttl_tradg_vol", "opn_intrst", "chng_in_opn_intrst"],
+    )
+    return analytics.technical_indicators(_underlying(spark, tables_dir), analytics.futures_activity(trades))
+
+
+def volatility_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's volatility trend over time, beside the band stored for it on that date."""
+    from derivscreen.operators import analytics
+    from derivscreen.operators.history import parse_history
+
+    stored = parse_history(read_table(spark, tables_dir, "screen_history"))
+    return analytics.volatility_trends(_underlying(spark, tables_dir), stored)
+
+
+def trading_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals for screened symbols from their score path and volatility trend."""
+    from pyspark.sql import Window
+
+    from derivscreen.operators import analytics
+
+    result = _run(spark, tables_dir).result
+    w = Window.partitionBy("symbol").orderBy("request_date")
+    path = result.select(
+        "symbol",
+        "request_date",
+        "average_percentile",
+        "average_percentile_desc",
+        F.lag("request_date").over(w).alias("prev_request_date"),
+        F.lag("average_percentile_desc").over(w).alias("prev_desc"),
+        (F.col("average_percentile") - F.lag("average_percentile").over(w)).alias("score_change"),
+    )
+    return analytics.trading_signals(path, analytics.volatility_trends(_underlying(spark, tables_dir)))
