@@ -253,20 +253,29 @@ class DailyScreen:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return join_trades_volatility(self.liquid, self.above_mean)
+        # Small (liquid futures with above-mean volatility) and read by the
+        # ban step, the stage counts and the ban report: keep it for the run.
+        joined = join_trades_volatility(self.liquid, self.above_mean).persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(joined)
+        return joined
 
     @cached_property
     def after_ban(self) -> DataFrame:
         return exclude_banned(self.joined, self.bans, self.calendar, keep=self._held)
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Candidates after the ban filter, materialised once for the run."""
+        candidates = self.after_ban.drop("ban_date").persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(candidates)
+        return candidates
+
     @cached_property
     def scored(self) -> DataFrame:
         # Materialise the candidates once (memory, spilling to disk; lost
         # blocks are recomputed): the ranking measures them before choosing
         # its plan, then reads them again.
-        candidates = self.after_ban.drop("ban_date").persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(candidates)
-        return self.scorer(candidates, group_bound=self.calendar.n_days)
+        return self.scorer(self.candidates, group_bound=self.calendar.n_days)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -334,41 +343,56 @@ STAGES = [
 
 
 def screen_stage_counts(run: DailyScreen) -> DataFrame:
-    """Rows surviving each stage of ``run`` per requested date; every stage present (0 when empty)."""
+    """Rows surviving each stage of ``run`` per requested date; every stage present (0 when empty).
 
-    def per_trade_date(df: DataFrame, stage: str) -> DataFrame:
-        return df.groupBy("trade_date").count().select("trade_date", F.lit(stage).alias("stage"), "count")
+    Each feed is counted in one pass (rows read and rows kept side by
+    side); the joined and post-ban counts come from the tables the run
+    already keeps.
+    """
+    from derivscreen.operators.screen import _EXACT
 
-    trades_read = ingest_trades(
+    trades = ingest_trades(
         run.inputs.trades, run.trade_dates, latest=run.trade_files.select("src_file", "landed_at")
     )
-    by_trade_date = (
-        per_trade_date(trades_read, "trades_read")
-        .unionByName(per_trade_date(run.liquid, "trades_liquid"))
-        .unionByName(per_trade_date(run.volatility, "volatility_read"))
-        .unionByName(per_trade_date(run.above_mean, "volatility_above_mean"))
-        .unionByName(per_trade_date(run.joined, "joined"))
-        .unionByName(per_trade_date(run.after_ban, "after_ban"))
+    trade_counts = trades.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("trades_read"),
+        F.count(F.when(liquid_predicate(), 1)).alias("trades_liquid"),
     )
-    dates = run.resolved.select("request_date", "trade_date", "ban_date")
-    counted = (
-        dates.join(by_trade_date, "trade_date")
-        .select("request_date", "stage", "count")
-        .unionByName(
-            dates.join(run.bans.groupBy("ban_date").count(), "ban_date").select(
-                "request_date", F.lit("bans").alias("stage"), "count"
-            )
-        )
-        .unionByName(
-            run.result.groupBy("request_date").count().select(
-                "request_date", F.lit("written").alias("stage"), "count"
-            )
-        )
+    v = F.col("daily_volatility")
+    vol = run.volatility
+    stats = run.calendar.by_date(
+        vol.groupBy("trade_date").agg(
+            F.sum(v.cast(_EXACT)).alias("_sum"), F.count(v).cast("decimal(12,0)").alias("_n")
+        ),
+        "trade_date",
+    )
+    vol_counts = vol.join(stats, "trade_date").groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("volatility_read"),
+        F.count(F.when(v.cast(_EXACT) * F.col("_n") > F.col("_sum"), 1)).alias("volatility_above_mean"),
     )
-    frame = dates.select("request_date", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
-    return frame.join(counted, ["request_date", "stage"], "left").select(
-        "request_date", "stage", F.coalesce("count", F.lit(0)).cast("bigint").alias("row_count")
+    joined_counts = run.joined.groupBy("trade_date").agg(F.count(F.lit(1)).alias("joined"))
+    kept_counts = run.candidates.groupBy("trade_date").agg(F.count(F.lit(1)).alias("after_ban"))
+    ban_counts = run.bans.groupBy("ban_date").agg(F.count(F.lit(1)).alias("bans"))
+    written = run.result.groupBy("request_date").agg(F.count(F.lit(1)).alias("written"))
+
+    def per_day(df: DataFrame, key: str) -> DataFrame:
+        return run.calendar.by_date(df, key)
+
+    wide = (
+        run.resolved.select("request_date", "trade_date", "ban_date")
+        .join(per_day(trade_counts, "trade_date"), "trade_date", "left")
+        .join(per_day(vol_counts, "trade_date"), "trade_date", "left")
+        .join(per_day(joined_counts, "trade_date"), "trade_date", "left")
+        .join(per_day(kept_counts, "trade_date"), "trade_date", "left")
+        .join(per_day(ban_counts, "ban_date"), "ban_date", "left")
+        .join(per_day(written, "request_date"), "request_date", "left")
     )
+    return wide.select(
+        "request_date",
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("n")) for s in STAGES])
+        ).alias("_s"),
+    ).select("request_date", "_s.stage", F.coalesce("_s.n", F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
