@@ -45,3 +45,12 @@ def test_empty_batch_changes_nothing(spark, tmp_path):
     first = sorted(table.read().collect())
     table.upsert(rows(spark, []))
     assert sorted(table.read().collect()) == first
+
+
+def test_jdbc_merge_statement_updates_every_supplied_column():
+    from derivscreen.sources.jdbc import merge_statement
+
+    sql = merge_statement("fo_results", "fo_results_staging", ["symbol", "request_date", "trade_volume"])
+    assert sql.startswith("INSERT INTO fo_results (symbol, request_date, trade_volume) SELECT")
+    assert "ON DUPLICATE KEY UPDATE symbol = VALUES(symbol), request_date = VALUES(request_date)" in sql
+    assert "created_at" not in sql
