@@ -66,10 +66,14 @@ class StreamingScreen:
         batch = batch.persist()
         touched = {}
         for feed in FEED_TABLES:
-            rows = batch.where(F.col("feed") == feed).select(
-                F.from_json("payload", self.schemas[feed]).alias("r")
-            ).select("r.*")
+            rows = (
+                batch.where(F.col("feed") == feed)
+                .select(F.from_json("payload", self.schemas[feed]).alias("r"))
+                .select("r.*")
+                .persist()
+            )
             touched[feed] = self.archives[feed].add(rows)
+            rows.unpersist()
         ban_days = touched["bans"].select(F.col("file_date").alias("d")).where(F.col("d").isNotNull())
         affected = (
             touched["trades"].select(F.col("file_date").alias("d"))
