@@ -52,3 +52,34 @@ def test_archive_resumes_and_keeps_latest_copy(spark, tmp_path):
 
     run_archive(spark, source, archive.schema, archive, checkpoint)
     assert archived_trades(archive).count() == 1
+
+
+def test_landing_status_resumes_with_new_attempts(spark, tmp_path):
+    import datetime as dt
+
+    from derivscreen.streaming.landings import landing_status, run_landing_status
+
+    schema = (
+        "landing_id bigint, feed string, file_date date, src_file string, http_status int, "
+        "landed_at timestamp, n_bytes bigint, attempt int"
+    )
+    d = dt.date(2025, 4, 11)
+    # Made-up download attempts: a failure, a landing, then a restated copy after a restart.
+    first = [
+        (1, "trades", d, "trades_20250411_g000.csv.zip", 503, dt.datetime(2025, 4, 11, 18), None, 1),
+        (2, "trades", d, "trades_20250411_g000.csv.zip", 200, dt.datetime(2025, 4, 11, 19), 100, 2),
+    ]
+    second = [(3, "trades", d, "trades_20250411_g000.csv.zip", 200, dt.datetime(2025, 4, 12, 9), 120, 1)]
+    landing = tmp_path / "landings"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(landing / "a"))
+    out, checkpoint = str(tmp_path / "status"), str(tmp_path / "checkpoint")
+    source = str(landing / "*")
+    row = run_landing_status(spark, source, spark.createDataFrame(first, schema).schema, out, checkpoint).collect()[0]
+    assert (row.attempts, row.landed, row.copies, row.last_status) == (2, True, 1, 200)
+
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(landing / "b"))
+    resumed = run_landing_status(spark, source, spark.createDataFrame(first, schema).schema, out, checkpoint)
+    row = resumed.collect()[0]
+    assert (row.attempts, row.copies, row.last_landed_at) == (3, 2, dt.datetime(2025, 4, 12, 9))
+    batch = landing_status(spark.createDataFrame(first + second, schema)).collect()
+    assert sorted(resumed.collect()) == sorted(batch)
