@@ -372,6 +372,19 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Rows of ``docs`` whose text scores under one half, with all their columns."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(model)
+        for batch in batches:
+            scores = [scorer.scores(texts) for texts in text_slices(batch.column(place), 2 << 20)]
+            yield batch.filter(pa.array(np.concatenate(scores or [np.zeros(0)]) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: Column | str) -> Column:
     """One document in five is never trained on."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
