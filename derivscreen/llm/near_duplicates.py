@@ -5,10 +5,11 @@ shorter text is one shingle). Two documents are linked when their sets have
 a Jaccard similarity of at least 0.85, and a document's component holds
 everything reachable over links.
 
-Method. Each of 50 permutations of the hashed shingles gives two signature
-values, its minimum and its maximum, so 100 values cost 50 hash evaluations.
-Twenty bands of five values put documents into buckets: a pair at exactly
-0.85 shares no bucket with probability 8e-6, a pair at 0.9 with 1e-8.
+Method. Each of 144 permutations of the hashed shingles gives two signature
+values, its minimum and its maximum, so 288 values cost 144 hash evaluations.
+Thirty-six bands of eight values put documents into buckets: a pair at exactly
+0.85 shares no bucket with probability 1e-5, a pair at 0.9 with 1e-9, while
+pairs that share a common passage (0.3) rarely meet.
 Documents with equal sets are folded into one representative first.
 
 Buckets are resolved without listing their pairs. Per round each bucket
@@ -16,7 +17,12 @@ elects leaders, every member is compared with them on the full sets, and
 links merge components. A member pair that is already in one component
 needs no comparison, so a family of thousands of copies costs one comparison
 each. Buckets whose members still lie in several components go on with four
-times the leaders, until every pair has either been compared or joined.
+times the leaders, until every pair has either been compared or joined. Where
+one component prevails in a bucket it provides the leaders, so that the few
+others are compared with some of it first and not all of it with them.
+Members with too many shingles that no other open member has cannot reach the
+threshold with anyone and leave uncompared; so do documents that share no more
+than a common passage.
 """
 
 from __future__ import annotations
@@ -34,8 +40,10 @@ from derivscreen.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
-PERMUTATIONS = 50
-BANDS = 20
+PERMUTATIONS = 144
+BANDS = 36
+# A component provides a bucket's leaders when it has at least this share of the members.
+PREVAILING_SHARE = 0.25
 
 _random = np.random.default_rng(7)
 PERMUTATION_FACTORS = _random.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
@@ -125,6 +133,58 @@ def verified_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     )
 
 
+def _candidates(unsettled: DataFrame, leaders: int) -> DataFrame:
+    """Members that may lead their bucket: those of its prevailing component, or all if none has more than ``leaders``."""
+    parts = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    prevailing = parts.groupBy("bucket").agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("top")
+    )
+    return (
+        unsettled.join(prevailing, "bucket")
+        .withColumn("prevails", (F.col("top.n") > leaders) & (F.col("top.n") >= PREVAILING_SHARE * F.col("total")))
+        .where(~F.col("prevails") | (F.col("component") == F.col("top.component")))
+        .select("bucket", "node", "component")
+    )
+
+
+def _linkable(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Drop members that cannot be similar enough to anyone left in their bucket.
+
+    Of a member's ``n`` shingles only those that some other open member has can
+    be shared; with a partner of at least the bucket's smallest size this
+    bounds the similarity from above.
+    """
+    own = (
+        sets.join(unsettled.select("node").distinct(), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    smallest = unsettled.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    union = F.col("size") + F.greatest("smallest", common) - common
+    return (
+        unsettled.join(own, "node", "left")
+        .join(smallest, "bucket")
+        .where(100 * common >= min_percent * union)
+        .select("bucket", "node", "size", "component")
+    )
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components."""
+    mixed = (
+        members.groupBy("bucket")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high")
+        .select("bucket")
+    )
+    return members.join(mixed, "bucket")
+
+
 def duplicate_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -140,7 +200,7 @@ def duplicate_components(
     nodes = filled.groupBy("set_high", "set_low").agg(F.min("id").alias("node")).checkpoint()
 
     members = signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").select(
-        F.col("id").alias("node"), F.explode("bands").alias("bucket")
+        F.col("id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     unsettled = members.join(shared, "bucket").withColumn("component", F.col("node")).checkpoint()
@@ -155,7 +215,7 @@ def duplicate_components(
     leaders_per_bucket = 1
     while not unsettled.isEmpty():
         salt = F.pmod(F.xxhash64("node"), F.lit(leaders_per_bucket))
-        leaders = unsettled.groupBy("bucket", salt.alias("salt")).agg(
+        leaders = _candidates(unsettled, leaders_per_bucket).groupBy("bucket", salt.alias("salt")).agg(
             F.min_by(F.struct("node", "component"), F.struct("node")).alias("leader")
         )
         leaders = leaders.select("bucket", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
@@ -174,13 +234,8 @@ def duplicate_components(
             .join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
-        mixed = (
-            left.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low != high")
-            .select("bucket")
-        )
-        unsettled = left.join(mixed, "bucket").select("node", "bucket", "component").checkpoint()
+        unsettled = _mixed(left).checkpoint()
+        unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
         leaders_per_bucket *= 4
 
     found = nodes if links is None else nodes.join(labels, "node", "left")
