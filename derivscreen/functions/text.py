@@ -58,4 +58,5 @@ def fold_symbol(c: Column | str, strip: bool = True) -> Column:
     accent-insensitive unique key.
     """
     c = strip_ws(c) if strip else _col(c)
-    return F.lower(F.translate(c, _ACCENTED, _BASE))
+    # Accents may also follow their letter as characters of their own.
+    return F.lower(F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{Mn}", ""))

@@ -34,6 +34,7 @@ class TradingCalendar:
     df: DataFrame
     start: dt.date
     end: dt.date
+    spine_start: dt.date
     spine_end: dt.date
     n_days: int
 
@@ -46,7 +47,7 @@ class TradingCalendar:
 
         With one row per date, the span's day count bounds its size.
         """
-        inside = df.where(F.col(date_col).between(F.lit(self.start), F.lit(self.spine_end)))
+        inside = df.where(F.col(date_col).between(F.lit(self.spine_start), F.lit(self.spine_end)))
         return broadcast_within(inside, self.n_days, BROADCAST_MAX_DAYS)
 
     def days(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
@@ -71,27 +72,31 @@ def trading_calendar(
     holidays: DataFrame,
     start: dt.date | str,
     end: dt.date | str,
-    last_holiday: dt.date | None | str = "measure",
+    holiday_span: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> TradingCalendar:
-    """Calendar covering ``start..end`` plus enough look-ahead for every next open day.
+    """Calendar covering ``start..end`` and the open days next to it on both sides.
 
     ``holidays`` has one column ``holiday`` of listed closed dates (see
     ``sources.feeds.holiday_dates``). Columns: ``cal_date``,
     ``is_weekend`` (Saturday or Sunday), ``is_holiday``, ``is_closed`` and
-    ``next_open_day``, the first day strictly after ``cal_date`` that is not
-    closed.
+    ``next_open_day`` and ``prev_open_day``, the nearest days strictly after
+    and before ``cal_date`` that are not closed. Days before the first and
+    after the last listed holiday are closed on weekends alone, so a week
+    beyond them holds an open day. ``holiday_span`` is the first and last
+    listed date where the caller knows them.
     """
     start, end = _to_date(start), _to_date(end)
-    if last_holiday == "measure":
-        last_holiday = holidays.agg(F.max("holiday")).first()[0]
-    last_holiday = _to_date(last_holiday)
+    first_holiday, last_holiday = map(
+        _to_date, holiday_span or holidays.agg(F.min("holiday"), F.max("holiday")).first()
+    )
+    spine_start = min(start, first_holiday or start) - dt.timedelta(days=LOOKAHEAD_DAYS)
     spine_end = max(end, last_holiday or end) + dt.timedelta(days=LOOKAHEAD_DAYS)
-    n_days = (spine_end - start).days + 1
+    n_days = (spine_end - spine_start).days + 1
 
     spine = spark.range(n_days).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("cal_date")
+        F.date_add(F.lit(spine_start), F.col("id").cast("int")).alias("cal_date")
     )
-    in_range = holidays.where(F.col("holiday").between(F.lit(start), F.lit(spine_end)))
+    in_range = holidays.where(F.col("holiday").between(F.lit(spine_start), F.lit(spine_end)))
     flagged = (
         spine.join(F.broadcast(in_range.withColumn("is_holiday", F.lit(True))),
                    spine.cal_date == in_range.holiday, "left")
@@ -131,7 +136,7 @@ def trading_calendar(
         )
         .cache()
     )
-    return TradingCalendar(cal, start, end, spine_end, n_days)
+    return TradingCalendar(cal, start, end, spine_start, spine_end, n_days)
 
 
 def calendar_for_dates(
@@ -139,15 +144,15 @@ def calendar_for_dates(
 ) -> TradingCalendar:
     """Calendar spanning the values of ``dates[col]``.
 
-    The date bounds and the last holiday are measured in one small job.
+    The bounds of the dates and of the holidays are measured in one small job.
     """
     edges = dates.select(F.col(col).alias("d"), F.lit(None).cast("date").alias("h")).unionByName(
         holidays.select(F.lit(None).cast("date").alias("d"), F.col("holiday").alias("h"))
     )
-    lo, hi, last_holiday = edges.agg(F.min("d"), F.max("d"), F.max("h")).first()
+    lo, hi, *holiday_span = edges.agg(F.min("d"), F.max("d"), F.min("h"), F.max("h")).first()
     if lo is None:
-        lo = hi = last_holiday or dt.date(2000, 1, 1)
-    return trading_calendar(spark, holidays, lo, hi, last_holiday)
+        lo = hi = holiday_span[1] or dt.date(2000, 1, 1)
+    return trading_calendar(spark, holidays, lo, hi, tuple(holiday_span))
 
 
 def resolve_feed_dates(request_dates: DataFrame, calendar: TradingCalendar) -> DataFrame:

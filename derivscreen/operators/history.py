@@ -136,6 +136,11 @@ def conform(batch: DataFrame) -> DataFrame:
     return batch.select(*out)
 
 
+def unstorable_volatility(volatility: Column) -> Column:
+    """Whether a present volatility is NaN or, rounded to four decimals, too large for ``decimal(10,4)``."""
+    return F.isnan(volatility) | (F.abs(volatility) >= 999_999.99995)
+
+
 def _rule(broken: Column, name: str) -> Column:
     return F.when(broken, F.lit(name))
 
@@ -216,15 +221,15 @@ def band_label_mismatches(history: DataFrame) -> DataFrame:
 def colliding_keys(history: DataFrame) -> DataFrame:
     """Groups of stored rows equal on ``request_date`` and the stripped, accent- and case-folded symbol."""
     keyed = history.where(F.col("symbol").isNotNull()).withColumn("symbol_key", fold_symbol("symbol"))
-    key = ["request_date", "symbol_key"]
-    sizes = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
-    distinct_rows = keyed.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    symbols = (
-        keyed.select(*key, "symbol").distinct().groupBy(*key)
-        .agg(F.array_sort(F.collect_list("symbol")).alias("symbols"))
-    )
-    return sizes.join(distinct_rows, key).join(symbols, key).select(
-        "request_date", "symbol_key", "n_rows", "n_distinct_rows", "symbols"
+    # One aggregation, so that groups without a date are kept like all others.
+    return (
+        keyed.groupBy("request_date", "symbol_key")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct(F.struct(*history.columns)).alias("n_distinct_rows"),
+            F.array_sort(F.collect_set("symbol")).alias("symbols"),
+        )
+        .where(F.col("n_rows") > 1)
     )
 
 

@@ -126,7 +126,7 @@ def expiry_on_holiday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = cal.lookup().select(F.col("cal_date").alias("last_thursday"), "is_closed",
                                 F.col("prev_open_day").alias("moved_to"))
     closed = thursdays.join(flags, "last_thursday").where(F.col("is_closed"))
-    counts = cal.by_date(per_expiry, "contract_expiry")
+    counts = per_expiry
     on_moved = counts.select(F.col("contract_expiry").alias("moved_to"), F.col("count").alias("lines_on_moved_day"))
     on_thu = counts.select(F.col("contract_expiry").alias("last_thursday"), F.col("count").alias("lines_on_thursday"))
     return (

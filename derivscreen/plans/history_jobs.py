@@ -113,7 +113,7 @@ def score_drift_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     differs = [
         ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
         for c in ("trade_volume", "daily_volatility", "percentile_volume", "percentile_volatility",
-                  "average_percentile_desc")
+                  "average_percentile", "average_percentile_desc")
     ]
     changed = differs[0]
     for d in differs[1:]:
@@ -237,6 +237,7 @@ SELECT s.symbol, s.request_date, p.trade_volume AS old_volume, s.trade_volume AS
        (p.trade_volume IS DISTINCT FROM s.trade_volume OR p.daily_volatility IS DISTINCT FROM s.daily_volatility
         OR p.percentile_volume IS DISTINCT FROM s.percentile_volume
         OR p.percentile_volatility IS DISTINCT FROM s.percentile_volatility
+        OR p.average_percentile IS DISTINCT FROM s.average_percentile
         OR p.average_percentile_desc IS DISTINCT FROM s.average_percentile_desc) AS changed
 FROM screen s JOIN parsed p ON p.symbol = s.symbol AND p.request_date = s.request_date"""
 
@@ -258,6 +259,82 @@ def sequential_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Columns of the result table as a relational database declares them; none takes nulls.
+RESULT_TABLE_TYPES = {
+    "symbol": "varchar(50)",
+    "request_date": "date",
+    "expiry_date": "date",
+    "processed_timestamp": "timestamp",
+    "daily_volatility": "decimal(10,4)",
+    "trade_volume": "bigint",
+    "percentile_volume": "int",
+    "percentile_volatility": "int",
+    "average_percentile": "decimal(5,2)",
+    "average_percentile_desc": "varchar(20)",
+    "created_at": "timestamp",
+}
+
+
+def setup_result_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Create the result table unless it exists; per column, how many stored history values it would refuse.
+
+    An existing table keeps its definition and rows, so a second call returns the same.
+    """
+    from derivscreen.functions.dates import parse_iso_date
+    from derivscreen.session import run_folder
+    from derivscreen.sources.history import ResultTable
+
+    ResultTable(spark, table_root or run_folder(spark, "result_table")).create_if_absent()
+    volatility = F.col("daily_volatility")
+    broken = {
+        "symbol": F.length("symbol") > h.SYMBOL_MAX_LENGTH,
+        "daily_volatility": (volatility < 0) | h.unstorable_volatility(volatility),
+        "trade_volume": F.col("trade_volume") < 0,
+        "average_percentile_desc": F.length("average_percentile_desc") > h.DESC_MAX_LENGTH,
+    }
+    for name in ("percentile_volume", "percentile_volatility", "average_percentile"):
+        broken[name] = ~F.col(name).between(h.PERCENTILE_MIN, h.PERCENTILE_MAX)
+    for name in ("request_date", "expiry_date", "processed_timestamp"):
+        broken[name] = parse_iso_date(name).isNull()
+    refused = {name: F.count_if(F.col(name).isNull() | rule) for name, rule in broken.items()}
+    columns = F.array(
+        *(
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                refused.get(name, F.lit(0).cast("bigint")).alias("n_refused"),
+            )
+            for position, (name, kind) in enumerate(RESULT_TABLE_TYPES.items(), 1)
+        )
+    )
+    return stored_history(spark, tables_dir).agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+SETUP_RESULT_TABLE_SQL = """
+WITH r AS (SELECT *, CAST(NULL AS VARCHAR) AS created_at FROM screen_history)
+SELECT position, column_name, data_type, n_refused FROM (
+  SELECT 1 AS position, 'symbol' AS column_name, 'varchar(50)' AS data_type,
+         count(*) FILTER (WHERE symbol IS NULL OR length(symbol) > 50) AS n_refused FROM r
+  UNION ALL SELECT 2, 'request_date', 'date', count(*) FILTER (WHERE try_strptime(request_date, '%Y-%m-%d') IS NULL) FROM r
+  UNION ALL SELECT 3, 'expiry_date', 'date', count(*) FILTER (WHERE try_strptime(expiry_date, '%Y-%m-%d') IS NULL) FROM r
+  UNION ALL SELECT 4, 'processed_timestamp', 'timestamp',
+                   count(*) FILTER (WHERE try_strptime(processed_timestamp, '%Y-%m-%d') IS NULL) FROM r
+  UNION ALL SELECT 5, 'daily_volatility', 'decimal(10,4)',
+                   count(*) FILTER (WHERE daily_volatility IS NULL OR daily_volatility < 0 OR isnan(daily_volatility)
+                                    OR daily_volatility >= 999999.99995) FROM r
+  UNION ALL SELECT 6, 'trade_volume', 'bigint', count(*) FILTER (WHERE trade_volume IS NULL OR trade_volume < 0) FROM r
+  UNION ALL SELECT 7, 'percentile_volume', 'int',
+                   count(*) FILTER (WHERE percentile_volume IS NULL OR percentile_volume NOT BETWEEN 0 AND 100) FROM r
+  UNION ALL SELECT 8, 'percentile_volatility', 'int',
+                   count(*) FILTER (WHERE percentile_volatility IS NULL OR percentile_volatility NOT BETWEEN 0 AND 100) FROM r
+  UNION ALL SELECT 9, 'average_percentile', 'decimal(5,2)',
+                   count(*) FILTER (WHERE average_percentile IS NULL OR average_percentile NOT BETWEEN 0 AND 100) FROM r
+  UNION ALL SELECT 10, 'average_percentile_desc', 'varchar(20)',
+                   count(*) FILTER (WHERE average_percentile_desc IS NULL OR length(average_percentile_desc) > 20) FROM r
+  UNION ALL SELECT 11, 'created_at', 'timestamp', 0)"""
+
+
 def load_history_into_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Load the stored history into the typed result table once.
 
@@ -271,10 +348,9 @@ def load_history_into_table(spark: SparkSession, tables_dir: str, table_root: st
 
     table_root = table_root or run_folder(spark, "result_table")
     stored = stored_history(spark, tables_dir)
-    with_rules = stored.withColumn(
-        "_rules",
-        F.array_sort(F.array_distinct(h.violation_rules(stored))),
-    )
+    unstorable = F.when(h.unstorable_volatility(F.col("daily_volatility")), F.lit("volatility_out_of_range"))
+    rules = F.array_union(h.violation_rules(stored), F.array_compact(F.array(unstorable)))
+    with_rules = stored.withColumn("_rules", F.array_sort(rules))
     quarantined = with_rules.where(F.size("_rules") > 0)
     quarantined.withColumnRenamed("_rules", "violations").write.mode("overwrite").parquet(
         f"{table_root}_quarantine"

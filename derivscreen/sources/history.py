@@ -27,6 +27,15 @@ STORED_SCHEMA = (
     "percentile_volatility bigint, average_percentile bigint, average_percentile_desc string, "
     "expiry_date date, processed_timestamp date, request_date date, year_month string"
 )
+# Text comes back as it was written: padding, line breaks and quotes are kept, and null differs from empty.
+CSV_FORMAT = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": True,
+}
 SORT_ORDER = ["year_month", "request_date", "symbol"]
 
 
@@ -50,7 +59,7 @@ class MonthlyHistory:
     def _reader(self):
         reader = self.spark.read.format(self.fmt).schema(STORED_SCHEMA)
         if self.fmt == "csv":
-            reader = reader.option("header", True)
+            reader = reader.options(**CSV_FORMAT)
         return reader
 
     def read(self, months: list[str] | None = None) -> DataFrame:
@@ -73,7 +82,7 @@ class MonthlyHistory:
             .partitionBy("year_month")
         )
         if self.fmt == "csv":
-            writer.option("header", True).csv(self.root)
+            writer.options(**CSV_FORMAT).csv(self.root)
         else:
             writer.parquet(self.root)
 

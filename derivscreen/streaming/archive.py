@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from derivscreen.functions.dates import NAME_DATE_FORMATS, file_date
@@ -36,13 +36,17 @@ class CopyArchive:
         except AnalysisException:
             return self.spark.createDataFrame([], INDEX_SCHEMA)
 
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Archive the newest copy of each file in ``batch``; returns the archived ``(src_file, file_date)``."""
+    def add(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Archive the lines of ``batch`` that belong to each file's newest copy; returns their ``(src_file, file_date)``.
+
+        A copy's lines may arrive over several batches. A batch that is
+        processed again rewrites its own partitions and returns the same files.
+        """
         newest = batch.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
         known = self.index().groupBy("src_file").agg(F.max("landed_at").alias("_known"))
         fresh = (
             newest.join(known, "src_file", "left")
-            .where(F.col("_known").isNull() | (F.col("landed_at") > F.col("_known")))
+            .where(F.col("_known").isNull() | (F.col("landed_at") >= F.col("_known")))
             .select("src_file", "landed_at")
             .checkpoint(eager=True)
         )
@@ -50,26 +54,37 @@ class CopyArchive:
             batch.join(F.broadcast(fresh), ["src_file", "landed_at"], "left_semi")
             .distinct()
             .withColumn("file_date", file_date("src_file", self.date_format))
+            .withColumn("epoch", F.lit(epoch).cast("bigint"))
         )
         (
-            rows.sortWithinPartitions("file_date", "src_file")
+            rows.repartitionByRange("file_date", "src_file", "line_no")
+            .sortWithinPartitions("file_date", "src_file", "line_no")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_date", "src_file")
+            .partitionBy("file_date", "epoch")
             .parquet(f"{self.root}/rows")
         )
         fresh.write.mode("append").parquet(f"{self.root}/index")
         return fresh.select("src_file", file_date("src_file", self.date_format).alias("file_date"))
 
-    def current(self) -> DataFrame:
-        """Archived raw rows of every file's newest copy, in the landed table's columns."""
+    def file_dates(self) -> DataFrame:
+        """Distinct dates ``d`` of the archived files, from the index alone."""
+        return self.index().select(file_date("src_file", self.date_format).alias("d")).where("d is not null").distinct()
+
+    def current(self, dates: DataFrame | None = None) -> DataFrame:
+        """Archived raw rows of every file's newest copy, in the landed table's columns.
+
+        With ``dates`` (one column), only the partitions of these file dates are read.
+        """
         latest = F.broadcast(self.index().groupBy("src_file").agg(F.max("landed_at").alias("landed_at")))
         try:
-            stored = StructType(self.schema.fields + [StructField("file_date", DateType())])
+            stored = StructType(self.schema.fields + [StructField("file_date", DateType()), StructField("epoch", LongType())])
             rows = self.spark.read.schema(stored).parquet(f"{self.root}/rows")
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
-        return rows.join(latest, ["src_file", "landed_at"], "left_semi").select(*self.schema.fieldNames())
+        if dates is not None:
+            rows = rows.join(dates.toDF("file_date"), "file_date", "left_semi")
+        return rows.join(latest, ["src_file", "landed_at"], "left_semi").select(*self.schema.fieldNames()).distinct()
 
 
 def run_archive(
@@ -87,7 +102,7 @@ def run_archive(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        touched = archive.add(batch)
+        touched = archive.add(batch, epoch)
         if after_batch is not None:
             after_batch(touched, epoch)
 

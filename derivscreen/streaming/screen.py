@@ -5,10 +5,11 @@ row carries its feed and its columns as JSON, so micro-batches follow the
 landing order across feeds). Every micro-batch
 
 1. archives the newest copy of each file it carries (``CopyArchive``);
-2. finds the trade dates whose inputs changed: the trades and volatility
-   files' dates, and for a ban file the open day before its date;
-3. re-runs the daily screen for those dates from the archives, with one
-   request per date (request and run date equal to the trade date);
+2. finds the dates whose inputs changed: those of any archived trades file
+   whose trading day has a changed trades or volatility file, or whose ban
+   list changed;
+3. re-runs the daily screen for those dates from the archives, reading only
+   the file dates it needs, with one request per date;
 4. writes the rows under ``(request_date, epoch)`` and records the epoch in
    a result index.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from derivscreen.operators.calendar import calendar_for_dates
+from derivscreen.operators.calendar import calendar_for_dates, resolve_feed_dates
 from derivscreen.plans.screen import RESULT_COLUMNS, DailyScreen, ScreenInputs
 from derivscreen.streaming.archive import CopyArchive
 
@@ -72,51 +73,50 @@ class StreamingScreen:
                 .select("r.*")
                 .persist()
             )
-            touched[feed] = self.archives[feed].add(rows)
+            touched[feed] = self.archives[feed].add(rows, epoch)
             rows.unpersist()
-        ban_days = touched["bans"].select(F.col("file_date").alias("d")).where(F.col("d").isNotNull())
+        changed = {feed: files.select("file_date").where("file_date is not null") for feed, files in touched.items()}
+        # Every date with trades is screened; those whose trading day or ban list changed are derived again.
+        screened = self.archives["trades"].file_dates().select(F.col("d").alias("request_date")).checkpoint(eager=True)
+        if screened.isEmpty():
+            batch.unpersist()
+            return
+        cal = calendar_for_dates(self.spark, self.holidays, screened, "request_date")
+        resolved = resolve_feed_dates(screened, cal)
+        market = changed["trades"].unionByName(changed["volatility"]).distinct()
         affected = (
-            touched["trades"].select(F.col("file_date").alias("d"))
-            .unionByName(touched["volatility"].select(F.col("file_date").alias("d")))
-            .where(F.col("d").isNotNull())
+            resolved.join(market, resolved.trade_date == market.file_date, "left_semi")
+            .unionByName(resolved.join(changed["bans"], resolved.ban_date == changed["bans"].file_date, "left_semi"))
+            .distinct()
+            .checkpoint(eager=True)
         )
-        if ban_days.limit(1).count():
-            cal = calendar_for_dates(self.spark, self.holidays, ban_days, "d")
-            before = cal.lookup().select(F.col("cal_date").alias("d"), F.col("prev_open_day").alias("t"))
-            affected = affected.unionByName(ban_days.join(before, "d").select(F.col("t").alias("d")))
-        affected = affected.where(F.col("d").isNotNull()).distinct().checkpoint(eager=True)
-        if affected.limit(1).count() == 0:
+        if affected.isEmpty():
             batch.unpersist()
             return
-        trades = self.archives["trades"].current()
-        trade_days = trades.select(F.col("src_file")).distinct()
-        from derivscreen.functions.dates import TRADES_NAME_DATE, file_date
-
-        with_trades = trade_days.select(file_date("src_file", TRADES_NAME_DATE).alias("d")).distinct()
-        requests = affected.join(with_trades, "d", "left_semi").select(
+        requests = affected.select(
             F.lit(0).cast("bigint").alias("request_id"),
-            F.col("d").alias("request_date"),
-            F.col("d").cast("timestamp").alias("requested_at"),
-            F.col("d").alias("run_date"),
+            "request_date",
+            F.col("request_date").cast("timestamp").alias("requested_at"),
+            F.col("request_date").alias("run_date"),
         )
-        if requests.limit(1).count():
-            inputs = ScreenInputs(
-                trades=trades,
-                volatility=self.archives["volatility"].current(),
-                ban_lines=self.archives["bans"].current(),
-                holidays=self.holidays,
-                requests=requests,
-            )
-            run = DailyScreen(self.spark, inputs)
-            (
-                run.result.withColumn("epoch", F.lit(epoch).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("request_date", "epoch")
-                .parquet(f"{self.root}/result")
-            )
-            run.release()
-        affected.select(F.col("d").alias("request_date"), F.lit(epoch).cast("bigint").alias("epoch")).write.mode(
+        trade_dates = affected.select("trade_date").distinct()
+        inputs = ScreenInputs(
+            trades=self.archives["trades"].current(trade_dates),
+            volatility=self.archives["volatility"].current(trade_dates),
+            ban_lines=self.archives["bans"].current(affected.select("ban_date").distinct()),
+            holidays=self.holidays,
+            requests=requests,
+        )
+        run = DailyScreen(self.spark, inputs)
+        (
+            run.result.withColumn("epoch", F.lit(epoch).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("request_date", "epoch")
+            .parquet(f"{self.root}/result")
+        )
+        run.release()
+        affected.select("request_date", F.lit(epoch).cast("bigint").alias("epoch")).write.mode(
             "append"
         ).parquet(f"{self.root}/result_index")
         batch.unpersist()

@@ -9,7 +9,7 @@ import pandas as pd
 
 from derivscreen.operators import analytics
 from derivscreen.plans import report_jobs
-from conftest import tables
+from table_checks import tables
 
 
 def test_indicators_match_pandas(spark):

@@ -6,7 +6,7 @@ import math
 
 import pandas as pd
 
-from conftest import tables
+from table_checks import tables
 from derivscreen.plans import feed_jobs, report_jobs, screen
 
 

@@ -6,7 +6,7 @@ import unicodedata
 
 import pytest
 
-from conftest import tables
+from table_checks import tables
 from derivscreen.plans import history_jobs
 
 

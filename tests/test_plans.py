@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import contextlib
 
-from conftest import tables
+from table_checks import tables
 from derivscreen.plans import history_jobs, screen
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, tables
+from table_checks import assert_same_rows, tables
 from derivscreen.plans.screen import DailyScreen, ScreenInputs
 
 

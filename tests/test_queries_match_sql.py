@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables
+from table_checks import assert_same_rows, duck, tables
 from derivscreen.plans import audit_jobs, calendar_jobs, feed_jobs, history_jobs, report_jobs, screen
 
 CASES = {
