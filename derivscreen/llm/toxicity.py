@@ -257,7 +257,7 @@ def toxic_words(sample: DataFrame) -> list[bytes]:
         .where(F.col("in1") >= MIN_LANDMARK_DOCUMENTS)
         .crossJoin(F.broadcast(counts))  # one row
         .where("n1 > 0 and n0 > 0")
-        .withColumn("deviation", (F.col("in1") / F.col("n1") - F.col("in0") / F.col("n0")) / spread)
+        .withColumn("deviation", F.try_divide(F.col("in1") / F.col("n1") - F.col("in0") / F.col("n0"), spread))
         .where(F.col("deviation") >= MIN_LANDMARK_DEVIATION)
         .orderBy(F.desc("deviation"), F.desc(F.length("word")), "word")
         .limit(20 * MAX_LANDMARKS)
