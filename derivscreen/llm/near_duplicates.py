@@ -16,7 +16,7 @@ Buckets are resolved without listing their pairs. Per round each bucket
 elects leaders, every member is compared with them on the full sets, and
 links merge components. A member pair that is already in one component
 needs no comparison, so a family of thousands of copies costs one comparison
-each. Buckets whose members still lie in several components go on with four
+each. Buckets whose members still lie in several components go on with sixteen
 times the leaders, until every pair has either been compared or joined. Where
 one component prevails in a bucket it provides the leaders, so that the few
 others are compared with some of it first and not all of it with them.
@@ -225,9 +225,10 @@ def duplicate_components(
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
             .distinct()
         )
-        found = verified_links(pairs, sets, min_percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        labels = connected_components(links)
+        found = verified_links(pairs, sets, min_percent).checkpoint()
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = connected_components(links)
         left = (
             unsettled.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
             .drop("component")
@@ -236,7 +237,7 @@ def duplicate_components(
         )
         unsettled = _mixed(left).checkpoint()
         unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
-        leaders_per_bucket *= 4
+        leaders_per_bucket *= 16
 
     found = nodes if links is None else nodes.join(labels, "node", "left")
     component = F.col("node") if links is None else F.coalesce("component", "node")
