@@ -31,6 +31,9 @@ MIN_TEMPLATE_PAGES = 3
 # Children of one element that take part in the alignment, and elements of one page.
 MAX_ALIGNED_CHILDREN, MAX_ALIGNED_ELEMENTS = 60, 2_000
 
+# Chosen page ids and templates up to these sizes are sent to every task, so that pages stay where they are.
+BROADCAST_IDS, BROADCAST_BYTES = 2_000_000, 32 << 20
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 BLOCK = frozenset(
@@ -203,7 +206,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """``(host, template)`` of the hosts that have one, from ``pages(page_id, host, html)``."""
     part = F.pmod(F.xxhash64("page_id"), F.lit(PAGES_PER_HOST))
     chosen = pages.groupBy("host", part.alias("part")).agg(F.min("page_id").alias("page_id")).select("page_id")
-    sample = pages.join(chosen, "page_id", "left_semi")
+    chosen = chosen.checkpoint()
+    small = chosen.count() <= BROADCAST_IDS
+    sample = pages.join(F.broadcast(chosen) if small else chosen, "page_id", "left_semi")
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         template = learn_template(rows["html"].dropna().tolist())
@@ -219,7 +224,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null and empty pages give an empty text. Pages without a url share a template of their own.
     """
     rows = pages.select("page_id", "url", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1)).alias("host"), "html")
-    templates = host_templates(rows.drop("url"))
+    templates = host_templates(rows.drop("url")).checkpoint()
+    size = templates.agg(F.sum(F.octet_length("host") + F.octet_length(F.concat_ws("", "template")))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        templates = F.broadcast(templates)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
