@@ -20,6 +20,9 @@ each. Buckets whose members still lie in several components go on with sixteen
 times the leaders, until every pair has either been compared or joined. Where
 one component prevails in a bucket it provides the leaders, so that the few
 others are compared with some of it first and not all of it with them.
+The first round reads only a few bands: most near copies meet there already,
+and buckets of the other bands that lie in one component by then are settled
+without another look.
 Members with too many shingles that no other open member has cannot reach the
 threshold with anyone and leave uncompared; so do documents that share no more
 than a common passage.
@@ -42,6 +45,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 PERMUTATIONS = 144
 BANDS = 36
+# Bands of the first round; the later ones read all bands.
+FIRST_BANDS = 4
 # A component provides a bucket's leaders when it has at least this share of the members.
 PREVAILING_SHARE = 0.25
 
@@ -174,6 +179,31 @@ def _linkable(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     )
 
 
+def _leaders(unsettled: DataFrame, per_bucket: int) -> DataFrame:
+    """Up to ``per_bucket`` leaders of every bucket, each with its component ``led``."""
+    salt = F.pmod(F.xxhash64("node"), F.lit(per_bucket)).alias("salt")
+    chosen = F.min_by(F.struct("node", "component"), F.struct("node")).alias("leader")
+    leaders = _candidates(unsettled, per_bucket).groupBy("bucket", salt).agg(chosen)
+    return leaders.select("bucket", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
+
+
+def _pairs(unsettled: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Every member with its bucket's leaders from other components."""
+    return (
+        unsettled.join(leaders, "bucket")
+        .where("component != led")
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .distinct()
+    )
+
+
+def _with_components(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with the components that all links so far make."""
+    return (
+        members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
+
+
 def _mixed(members: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components."""
     mixed = (
@@ -200,7 +230,7 @@ def duplicate_components(
     nodes = filled.groupBy("set_high", "set_low").agg(F.min("id").alias("node")).checkpoint()
 
     members = signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").select(
-        F.col("id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")
+        F.col("id").alias("node"), F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "bucket")
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     unsettled = members.join(shared, "bucket").withColumn("component", F.col("node")).checkpoint()
@@ -211,36 +241,26 @@ def duplicate_components(
         .checkpoint()
     )
 
-    links = None
+    first = unsettled.where(F.col("band") < FIRST_BANDS)
+    links = verified_links(_pairs(first, _leaders(first, 1)), sets, min_percent).checkpoint()
+    labels = connected_components(links)
+    unsettled = _mixed(_with_components(unsettled.drop("band"), labels)).checkpoint()
+
     leaders_per_bucket = 1
     while not unsettled.isEmpty():
-        salt = F.pmod(F.xxhash64("node"), F.lit(leaders_per_bucket))
-        leaders = _candidates(unsettled, leaders_per_bucket).groupBy("bucket", salt.alias("salt")).agg(
-            F.min_by(F.struct("node", "component"), F.struct("node")).alias("leader")
-        )
-        leaders = leaders.select("bucket", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
-        pairs = (
-            unsettled.join(leaders, "bucket")
-            .where("component != led")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct()
-        )
-        found = verified_links(pairs, sets, min_percent).checkpoint()
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
+        leaders = _leaders(unsettled, leaders_per_bucket)
+        found = verified_links(_pairs(unsettled, leaders), sets, min_percent).checkpoint()
+        if not found.isEmpty():
+            links = links.unionByName(found)
             labels = connected_components(links)
-        left = (
-            unsettled.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-            .drop("component")
-            .join(labels, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        unsettled = _mixed(left).checkpoint()
+        compared = leaders.select("bucket", F.col("leader").alias("node"))
+        left = unsettled.join(compared, ["bucket", "node"], "left_anti")
+        unsettled = _mixed(_with_components(left, labels)).checkpoint()
         unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
         leaders_per_bucket *= 16
 
-    found = nodes if links is None else nodes.join(labels, "node", "left")
-    component = F.col("node") if links is None else F.coalesce("component", "node")
+    found = nodes.join(labels, "node", "left")
+    component = F.coalesce("component", "node")
     return (
         signed.select("id", "n_shingles", "set_high", "set_low")
         .join(found.select("set_high", "set_low", component.alias("component_id")), ["set_high", "set_low"], "left")
