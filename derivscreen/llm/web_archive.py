@@ -32,6 +32,8 @@ RECORDS_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.json"
 PACKAGE_RECORDS, PACKAGE_BYTES = 20_000, 1 << 30
 # Records that one task reads as one range.
 RANGE_RECORDS = 500
+# Records of one reading task.
+TASK_RECORDS = 5_000
 # Payloads from this size on are written once; later equal ones refer to the first.
 MIN_REVISIT_BYTES = 0
 
@@ -232,8 +234,10 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
                     )
                 yield pa.RecordBatch.from_pylist(rows, schema=RECORD_SCHEMA)
 
-    ranges = packages.repartition("path").mapInArrow(locate, "path string, at long, sizes array<long>")
-    return ranges.repartition("path", "at").mapInArrow(
+    # Rows that name ranges are tiny, so tasks are counted by the records behind them and not by their bytes.
+    n_packages, n_records = packages.agg(F.count("*"), F.coalesce(F.sum("records"), F.lit(0))).first()
+    located = packages.repartition(n_packages // 8 + 1, "path").mapInArrow(locate, "path string, at long, sizes array<long>")
+    return located.repartition(n_records // TASK_RECORDS + 1, "path", "at").mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
         "payload binary",
