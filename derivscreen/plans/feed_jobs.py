@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derivscreen.functions.dates import TRADES_NAME_DATE, file_date
+from derivscreen.functions.dates import TRADES_NAME_DATE, VOLATILITY_NAME_DATE, file_date
 from derivscreen.operators.calendar import TradingCalendar, calendar_for_dates
 from derivscreen.operators.screen import (
     SCORED_COLUMNS,
@@ -42,13 +42,34 @@ def feed_calendar(spark: SparkSession, tables_dir: str) -> TradingCalendar:
 # Ingestion ---------------------------------------------------------------
 
 
+def _archive_by_date(lines: DataFrame, landed: DataFrame, path: str) -> DataFrame:
+    """Replace the partitions of all ``landed`` dates by their ``lines``; returns the archived table.
+
+    Each date also gets a row without a file name, so that a date left
+    without lines still replaces its old partition. Range partitioning keeps
+    a date in few files, and splits a large one.
+    """
+    (
+        lines.unionByName(landed.distinct(), allowMissingColumns=True)
+        .repartitionByRange("trade_date", "src_file", "source_order")
+        .sortWithinPartitions("trade_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trade_date")
+        .parquet(path)
+    )
+    archived = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    return archived.where(F.col("src_file").isNotNull()).select(*lines.columns)
+
+
 def ingest_trades_feed(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
     """Ingest every landed trades file into a typed contract table.
 
     Each file's latest copy is parsed; lines whose expiry is not a real
     ``yyyy-MM-dd`` date go to ``<archive>/quarantine`` with the raw value,
-    the rest to ``<archive>/trades`` partitioned by trade date (re-ingesting
-    a date replaces its partition). Returns the archived table.
+    the rest to ``<archive>/trades`` partitioned by trade date. Re-ingesting
+    a date replaces its partition, also when none of its lines is usable any
+    more. Returns the archived table.
     """
     archive = archive or run_folder(spark, "ingest_trades_feed")
     raw = _trades(spark, tables_dir)
@@ -68,31 +89,17 @@ def ingest_trades_feed(spark: SparkSession, tables_dir: str, archive: str | None
     bad = lines.where(F.col("contract_expiry").isNull()).select(
         "trade_date", "src_file", "source_order", F.lit("bad_expiry").alias("rule"), "raw_expiry"
     )
-    # Sorting each task's rows by date before the partitioned write keeps one
-    # open file per task at a time, however many dates a task holds.
-    (
-        good.sortWithinPartitions("trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(f"{archive}/trades")
-    )
     bad.write.mode("overwrite").parquet(f"{archive}/quarantine")
-    return spark.read.parquet(f"{archive}/trades").select(*feeds.TRADES_COLUMNS)
+    landed = raw.select(file_date("src_file", TRADES_NAME_DATE).alias("trade_date"))
+    return _archive_by_date(good, landed, f"{archive}/trades")
 
 
 def ingest_volatility_feed(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
     """Ingest every landed volatility file; archived under ``<archive>/volatility`` by trade date."""
     archive = archive or run_folder(spark, "ingest_volatility_feed")
-    vol = feeds.ingest_volatility(read_table(spark, tables_dir, "fo_volatility"))
-    (
-        vol.sortWithinPartitions("trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(f"{archive}/volatility")
-    )
-    return spark.read.parquet(f"{archive}/volatility").select(*feeds.VOLATILITY_COLUMNS)
+    raw = read_table(spark, tables_dir, "fo_volatility")
+    landed = raw.select(file_date("src_file", VOLATILITY_NAME_DATE).alias("trade_date"))
+    return _archive_by_date(feeds.ingest_volatility(raw), landed, f"{archive}/volatility")
 
 
 def parse_ban_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from derivscreen.operators import history as h
 from derivscreen.operators.joins import broadcast_small
 from derivscreen.plans import sql_common as q
-from derivscreen.plans.screen import daily_screen, screen_sql
+from derivscreen.plans.screen import DailyScreen, ScreenInputs, daily_screen, screen_sql
 from derivscreen.sources.tables import read_table
 
 
@@ -387,7 +387,8 @@ def upsert_result_table(spark: SparkSession, tables_dir: str, table_root: str |
     """Merge the conformed daily screen into the typed result table; returns its rows without ``created_at``.
 
     The table is keyed by ``(symbol, request_date)`` with symbols compared
-    ignoring case and accents; matching rows take every supplied column and
+    ignoring case and accents; of screen rows that differ in these alone, the
+    last in source order counts. Matching rows take every supplied column and
     keep their creation time. Without ``table_root`` a new, empty table is
     created under the checkpoint root.
     """
@@ -395,7 +396,9 @@ def upsert_result_table(spark: SparkSession, tables_dir: str, table_root: str |
     from derivscreen.sources.history import ResultTable
 
     table = ResultTable(spark, table_root or run_folder(spark, "result_table"))
-    table.upsert(h.conform(daily_screen(spark, tables_dir)))
+    run = DailyScreen(spark, ScreenInputs.load(spark, tables_dir), fold_symbols=True)
+    table.upsert(h.conform(run.result))
+    run.release()
     return table.read().select(*[c for c, _ in h.TABLE_COLUMNS])
 
 

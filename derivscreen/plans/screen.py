@@ -28,6 +28,7 @@ from derivscreen.functions.dates import (
     file_date,
     next_expiry,
 )
+from derivscreen.functions.text import fold_symbol
 from derivscreen.operators.calendar import (
     TradingCalendar,
     calendar_for_dates,
@@ -49,6 +50,7 @@ from derivscreen.sources.feeds import (
     scoped_latest_copies,
     ingest_volatility,
     parse_ban_lines,
+    within_files,
 )
 from derivscreen.plans.sql_common import screen_sql
 from derivscreen.sources.tables import read_table
@@ -162,6 +164,7 @@ class DailyScreen:
         skip_rows: int = DEFAULT_BAN_SKIP_ROWS,
         expiry_from: str = "run_date",
         scorer=percentile_scores,
+        fold_symbols: bool = False,
     ) -> None:
         if expiry_from not in ("run_date", "request_date"):
             raise ValueError("expiry_from must be 'run_date' or 'request_date'")
@@ -171,6 +174,7 @@ class DailyScreen:
         self.skip_rows = skip_rows
         self.expiry_from = expiry_from
         self.scorer = scorer
+        self.fold_symbols = fold_symbols
 
     @cached_property
     def calendar(self) -> TradingCalendar:
@@ -226,10 +230,15 @@ class DailyScreen:
             self.inputs.ban_lines, BANS_NAME_DATE, self.ban_dates, "ban_date", keep=self._held
         )
 
+    @cached_property
+    def trades(self) -> DataFrame:
+        """The trades table between the first and last file that the resolved days need."""
+        return within_files(self.inputs.trades, self.trade_files)
+
     @cached_property
     def liquid(self) -> DataFrame:
         trades = ingest_trades(
-            self.inputs.trades, self.trade_dates, where=liquid_predicate(),
+            self.trades, self.trade_dates, where=liquid_predicate(),
             latest=self.trade_files.select("src_file", "landed_at"),
         )
         return trades.select(*LIQUID_COLUMNS)
@@ -237,7 +246,9 @@ class DailyScreen:
     @cached_property
     def volatility(self) -> DataFrame:
         return ingest_volatility(
-            self.inputs.volatility, self.trade_dates, latest=self.volatility_files.select("src_file", "landed_at")
+            within_files(self.inputs.volatility, self.volatility_files),
+            self.trade_dates,
+            latest=self.volatility_files.select("src_file", "landed_at"),
         )
 
     @cached_property
@@ -279,7 +290,11 @@ class DailyScreen:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return dedup_keep_last(self.scored)
+        """The last candidate per day and symbol; with ``fold_symbols``, case and accents make no difference."""
+        if not self.fold_symbols:
+            return dedup_keep_last(self.scored)
+        keyed = self.scored.withColumn("_key", fold_symbol("symbol", strip=False))
+        return dedup_keep_last(keyed, key=["trade_date", "_key"]).drop("_key")
 
     @cached_property
     def ready(self) -> DataFrame:
@@ -352,7 +367,7 @@ def screen_stage_counts(run: DailyScreen) -> DataFrame:
     from derivscreen.operators.screen import _EXACT
 
     trades = ingest_trades(
-        run.inputs.trades, run.trade_dates, latest=run.trade_files.select("src_file", "landed_at")
+        run.trades, run.trade_dates, latest=run.trade_files.select("src_file", "landed_at")
     )
     trade_counts = trades.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("trades_read"),

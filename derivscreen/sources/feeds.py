@@ -57,6 +57,12 @@ def restrict_to_dates(raw: DataFrame, fmt: str, dates: DataFrame | None, date_co
     return with_date.join(dates.select(date_col), date_col, "left_semi")
 
 
+def within_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows whose file name lies between the first and last of ``files``; the range reaches the Parquet scan."""
+    first, last = files.agg(F.min("src_file"), F.max("src_file")).first()
+    return raw.where(F.col("src_file").between(F.lit(first), F.lit(last)))
+
+
 # Trades -------------------------------------------------------------------
 
 TRADES_COLUMNS = [

@@ -8,15 +8,18 @@ sorted by request date and symbol. Other months' files are not touched.
 
 ``ResultTable`` is the relational form: typed columns, unique on
 ``(symbol, request_date)`` with symbols compared ignoring case and accents,
-partitioned by year, keeping each row's first ``created_at``.
+stored by month, keeping each row's first ``created_at``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from derivscreen.functions.dates import year_month
 from derivscreen.functions.text import fold_symbol
 from derivscreen.operators import history as h
 from derivscreen.session import run_folder
@@ -113,54 +116,77 @@ def _schema_fields() -> list[tuple[str, str]]:
 # Relational result table ---------------------------------------------------
 
 TABLE_SCHEMA = ", ".join(f"{c} {t}" for c, t in h.TABLE_COLUMNS) + ", created_at timestamp, partition_name string"
+LOADS_SCHEMA = "load bigint, version string, months array<string>"
 
 
 class ResultTable:
-    """Typed result table in Parquet, partitioned by yearly bucket of ``request_date``."""
+    """Typed result table in Parquet, with the yearly bucket of ``request_date`` as ``partition_name``.
+
+    A load writes new versions of the months that it touches under ``rows``
+    and then appends one row to ``loads`` that names them. Readers see only
+    versions named there, the latest of each month, so a load counts as a
+    whole or not at all. One load runs at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
+        self._stored_schema = f"{TABLE_SCHEMA}, version string, month string"
 
     def create_if_absent(self) -> None:
         """Create the empty table (schema fixed up front) unless it exists."""
-        empty = self.spark.createDataFrame([], TABLE_SCHEMA)
-        empty.write.mode("ignore").partitionBy("partition_name").parquet(self.root)
+        rows = self.spark.createDataFrame([], self._stored_schema)
+        rows.write.mode("ignore").partitionBy("version", "month").parquet(f"{self.root}/rows")
+        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(f"{self.root}/loads")
+
+    def _loads(self) -> DataFrame:
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/loads")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.root)
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """Rows of all finished loads, of ``months`` (``yyyyMM``) only when given."""
+        latest = self._loads().select("load", "version", F.explode("months").alias("month"))
+        if months is not None:
+            latest = latest.where(F.col("month").isin(months))
+        latest = latest.groupBy("month").agg(F.max_by("version", "load").alias("version"))
+        current = [f"{row.version}/{row.month}" for row in latest.collect()]  # one per month
+        rows = self.spark.read.schema(self._stored_schema).parquet(f"{self.root}/rows")
+        return rows.where(F.concat_ws("/", "version", "month").isin(current)).drop("version", "month")
 
     def upsert(self, conformed: DataFrame) -> None:
         """Merge conformed rows on the case- and accent-insensitive key.
 
         Matching rows take every supplied column from the batch and keep
-        their ``created_at``; new rows get the load time. The merged
-        partitions are staged, then written by one job that replaces only
-        the yearly partitions the batch touches.
+        their ``created_at``; new rows get the load time. Two batch rows with
+        one key raise ``ValueError`` and nothing is written.
         """
         self.create_if_absent()
-        key = [F.col("request_date"), fold_symbol("symbol", strip=False).alias("_key")]
-        batch = conformed.select("*", *key).withColumn(
+        key = ["request_date", "_key"]
+        folded = fold_symbol("symbol", strip=False).alias("_key")
+        batch = conformed.select("*", folded).withColumn(
             "partition_name", h.year_partition(F.col("request_date"))
         ).checkpoint(eager=True)
-        parts = [r[0] for r in batch.select("partition_name").distinct().collect()]
-        if not parts:
+        colliding = batch.groupBy(*key).count().where("count > 1").first()
+        if colliding:
+            raise ValueError(f"several rows of the batch share the key {colliding[0]}, {colliding[1]}")
+        months = [r[0] for r in batch.select(year_month("request_date")).distinct().collect()]
+        if not months:
             return
-        existing = self.read().where(F.col("partition_name").isin(parts)).select(
-            "*", fold_symbol("symbol", strip=False).alias("_key")
-        )
-        created = existing.select("request_date", "_key", F.col("created_at").alias("_created"))
-        updated = batch.join(created, ["request_date", "_key"], "left").withColumn(
+        existing = self.read(months).select("*", folded)
+        created = existing.select(*key, F.col("created_at").alias("_created"))
+        updated = batch.join(created, key, "left").withColumn(
             "created_at", F.coalesce("_created", F.current_timestamp())
         )
-        kept = existing.join(batch.select("request_date", "_key"), ["request_date", "_key"], "left_anti")
+        kept = existing.join(batch.select(*key), key, "left_anti")
         columns = [c for c, _ in h.TABLE_COLUMNS] + ["created_at", "partition_name"]
         merged = kept.select(*columns).unionByName(updated.select(*columns))
-        staging = run_folder(self.spark, "table-staging")
-        merged.write.parquet(staging)
+        version = uuid.uuid4().hex
         (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("partition_name")
-            .parquet(self.root)
+            merged.withColumns({"version": F.lit(version), "month": year_month("request_date")})
+            .repartitionByRange("month", "request_date", "symbol")
+            .write.mode("append")
+            .partitionBy("version", "month")
+            .parquet(f"{self.root}/rows")
         )
+        load = (self._loads().agg(F.max("load")).first()[0] or 0) + 1
+        # One row in one file, which appears as a whole.
+        finished = self.spark.createDataFrame([(load, version, months)], LOADS_SCHEMA)
+        finished.coalesce(1).write.mode("append").parquet(f"{self.root}/loads")

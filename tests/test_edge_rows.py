@@ -6,6 +6,7 @@ import datetime as dt
 
 from derivscreen.operators import history as h
 from derivscreen.operators.calendar import trading_calendar
+from derivscreen.plans.feed_jobs import ingest_trades_feed
 from derivscreen.sources.history import MonthlyHistory
 from derivscreen.streaming.archive import CopyArchive
 
@@ -53,3 +54,20 @@ def test_copy_split_over_batches_is_archived_whole_and_replays_change_nothing(sp
     # The last batch is processed again, as after a stop before its results were written.
     assert archive.add(parts[1], 1).count() == 1
     assert sorted(r.tckr_symb for r in archive.current().collect()) == ["S1", "S2"]
+
+
+def test_restated_date_without_usable_lines_leaves_no_archived_rows(spark, tmp_path):
+    schema = (
+        "src_file string, line_no int, landed_at timestamp, tckr_symb string, fin_instrm_tp string, "
+        "xpry_dt string, ttl_tradg_vol bigint"
+    )
+    archive, counts = str(tmp_path / "archive"), []
+    for day, expiry in ((10, "2025-04-24"), (11, "not a date")):
+        landed = dt.datetime(2025, 4, day, 18)
+        lines = [("trades_20250410.csv", 1, landed, "AAA", "STF", expiry, 5)]
+        if day == 10:
+            lines.append(("trades_20250409.csv", 1, landed, "BBB", "STF", expiry, 5))
+        folder = str(tmp_path / str(day))
+        spark.createDataFrame(lines, schema).write.parquet(f"{folder}/fo_trades.parquet")
+        counts.append(sorted(r.symbol for r in ingest_trades_feed(spark, folder, archive).collect()))
+    assert counts == [["AAA", "BBB"], ["BBB"]]

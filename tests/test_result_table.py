@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from derivscreen.operators import history as h
 from derivscreen.sources.history import ResultTable
 
@@ -47,6 +50,22 @@ def test_empty_batch_changes_nothing(spark, tmp_path):
     assert sorted(table.read().collect()) == first
 
 
+def test_unfinished_load_and_colliding_batch_leave_the_table_unchanged(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path / "table"))
+    table.upsert(rows(spark, [("AAA", 9000, 0.04, 20, 50, 35, "Low", EXP, RUN, D1)]))
+    first = table.read().collect()
+    # A load that stopped after its rows and before its entry in the list of loads.
+    stored = table.read().withColumns({"version": F.lit("stopped"), "month": F.lit("202504")})
+    stored.write.mode("append").partitionBy("version", "month").parquet(f"{table.root}/rows")
+    assert table.read().collect() == first
+    with pytest.raises(ValueError, match="share the key"):
+        table.upsert(rows(spark, [
+            ("bbb", 5000, 0.05, 50, 50, 50, "Low", EXP, RUN, D1),
+            ("BBB", 6000, 0.05, 50, 50, 50, "Low", EXP, RUN, D1),
+        ]))
+    assert table.read().collect() == first
+
+
 def test_jdbc_merge_statement_updates_every_supplied_column():
     from derivscreen.sources.jdbc import merge_statement
 
