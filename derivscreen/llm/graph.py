@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour and no larger one, or larger ones only."""
+    upper = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"))
+    ends = upper.unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("below")))
+    counts = ends.groupBy("node").agg(F.count("*").alias("n"), F.sum("below").alias("below"))
+    return counts.where("below > 0 AND n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours to its smallest neighbour, then its smaller ones. Both keep
-    the graph connected, and together they end in stars after about
+    Alternates two steps until only stars are left: every node points its
+    larger neighbours to its smallest neighbour, then its smaller ones. Both
+    keep the graph connected, and together they end in stars after about
     log^2(nodes) steps. Each step groups by node with map-side minima, and
     its links are written to the checkpoint folder.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     edges = edges.checkpoint()
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
@@ -30,10 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         edges = small.checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(centres)

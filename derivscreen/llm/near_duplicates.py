@@ -16,16 +16,18 @@ Buckets are resolved without listing their pairs. Per round each bucket
 elects leaders, every member is compared with them on the full sets, and
 links merge components. A member pair that is already in one component
 needs no comparison, so a family of thousands of copies costs one comparison
-each. Buckets whose members still lie in several components go on with sixteen
+each. Buckets whose members still lie in several components go on with many
 times the leaders, until every pair has either been compared or joined. Where
 one component prevails in a bucket it provides the leaders, so that the few
 others are compared with some of it first and not all of it with them.
 The first round reads only a few bands: most near copies meet there already,
 and buckets of the other bands that lie in one component by then are settled
 without another look.
-Members with too many shingles that no other open member has cannot reach the
-threshold with anyone and leave uncompared; so do documents that share no more
-than a common passage.
+Members with too many shingles that no other component has cannot reach the
+threshold with any of them and leave uncompared; so do documents that share no
+more than a common passage. Of the pairs that are left, most that fall short
+show it in small bitmaps of their shingles: each differing bit is at least one
+shingle that only one of the two has. Only the others are compared in full.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derivscreen.llm.graph import connected_components
@@ -49,6 +51,10 @@ BANDS = 36
 FIRST_BANDS = 4
 # A component provides a bucket's leaders when it has at least this share of the members.
 PREVAILING_SHARE = 0.25
+# Shingles of a document marked in a bitmap of so many 64-bit numbers.
+MARK_NUMBERS = 8
+# From round to round a bucket gets so many times the leaders.
+LEADER_GROWTH = 64
 
 _random = np.random.default_rng(7)
 PERMUTATION_FACTORS = _random.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
@@ -114,9 +120,18 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shingles, bounds = _text_sets(texts)
             sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+            marks = np.zeros((len(sets), 64 * MARK_NUMBERS), dtype=bool)
+            for t, shingle_set in enumerate(sets):
+                marks[t, shingle_set % marks.shape[1]] = True
+            marked = pa.array(np.packbits(marks, axis=1).reshape(-1).view(np.int64))
+            mark_offsets = pa.array(np.arange(len(sets) + 1) * MARK_NUMBERS, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [ids[at : at + len(texts)], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets)))],
-                ["node", "shingles"],
+                [
+                    ids[at : at + len(texts)],
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets))),
+                    pa.ListArray.from_arrays(mark_offsets, marked),
+                ],
+                ["node", "shingles", "marks"],
             )
             at += len(texts)
 
@@ -148,26 +163,28 @@ def _candidates(unsettled: DataFrame, leaders: int) -> DataFrame:
         unsettled.join(prevailing, "bucket")
         .withColumn("prevails", (F.col("top.n") > leaders) & (F.col("top.n") >= PREVAILING_SHARE * F.col("total")))
         .where(~F.col("prevails") | (F.col("component") == F.col("top.component")))
-        .select("bucket", "node", "component")
+        .drop("total", "top", "prevails")
     )
 
 
 def _linkable(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Drop members that cannot be similar enough to anyone left in their bucket.
+    """Drop members that cannot be similar enough to another component's members in their bucket; add ``marks``.
 
-    Of a member's ``n`` shingles only those that some other open member has can
-    be shared; with a partner of at least the bucket's smallest size this
-    bounds the similarity from above.
+    Of a member's ``n`` shingles only those that an open member of another
+    component has can be shared; with a partner of at least the bucket's
+    smallest size this bounds the similarity from above.
     """
-    own = (
-        sets.join(unsettled.select("node").distinct(), "node", "left_semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n"))
-        .where("n = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
+    held = (
+        sets.join(unsettled.select("node", "component").distinct(), "node")
+        .select("node", "component", F.explode("shingles").alias("shingle"))
     )
+    in_one_component = (
+        held.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low = high")
+        .select("shingle")
+    )
+    own = held.join(in_one_component, "shingle").groupBy("node").agg(F.count("*").alias("own"))
     smallest = unsettled.groupBy("bucket").agg(F.min("size").alias("smallest"))
     common = F.col("size") - F.coalesce("own", F.lit(0))
     union = F.col("size") + F.greatest("smallest", common) - common
@@ -175,26 +192,34 @@ def _linkable(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
         unsettled.join(own, "node", "left")
         .join(smallest, "bucket")
         .where(100 * common >= min_percent * union)
-        .select("bucket", "node", "size", "component")
+        .join(sets.select("node", "marks"), "node")
+        .select("bucket", "node", "size", "component", "marks")
     )
 
 
 def _leaders(unsettled: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to ``per_bucket`` leaders of every bucket, each with its component ``led``."""
+    """Up to ``per_bucket`` members of every bucket as its leaders."""
     salt = F.pmod(F.xxhash64("node"), F.lit(per_bucket)).alias("salt")
-    chosen = F.min_by(F.struct("node", "component"), F.struct("node")).alias("leader")
-    leaders = _candidates(unsettled, per_bucket).groupBy("bucket", salt).agg(chosen)
-    return leaders.select("bucket", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led"))
+    member = F.struct(*(name for name in unsettled.columns if name != "bucket"))
+    return _candidates(unsettled, per_bucket).groupBy("bucket", salt).agg(F.min_by(member, "node").alias("leader"))
 
 
-def _pairs(unsettled: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Every member with its bucket's leaders from other components."""
-    return (
-        unsettled.join(leaders, "bucket")
-        .where("component != led")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .distinct()
-    )
+def _may_be_similar(min_percent: int) -> Column:
+    """False only for a member and a leader whose sizes and marks prove a similarity below ``min_percent``."""
+    sizes = F.col("size") + F.col("leader.size")
+    marked = sum(F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("leader.marks")[k])) for k in range(MARK_NUMBERS))
+    apart = F.greatest(marked, F.abs(F.col("size") - F.col("leader.size")))
+    return 100 * (sizes - apart) >= min_percent * (sizes + apart)
+
+
+def _pairs(unsettled: DataFrame, leaders: DataFrame, min_percent: int) -> DataFrame:
+    """Every member with its bucket's leaders from other components, without pairs whose marks rule them out."""
+    met = unsettled.join(leaders, "bucket").where(F.col("component") != F.col("leader.component"))
+    if "marks" in unsettled.columns:
+        met = met.where(_may_be_similar(min_percent))
+    return met.select(
+        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
+    ).distinct()
 
 
 def _with_components(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -237,27 +262,28 @@ def duplicate_components(
     in_buckets = unsettled.select(F.col("node").alias("id")).distinct()
     sets = (
         texts.join(in_buckets, "id", "left_semi")
-        .mapInArrow(_shingle_sets, "node long, shingles array<long>")
+        .mapInArrow(_shingle_sets, "node long, shingles array<long>, marks array<long>")
         .checkpoint()
     )
 
     first = unsettled.where(F.col("band") < FIRST_BANDS)
-    links = verified_links(_pairs(first, _leaders(first, 1)), sets, min_percent).checkpoint()
+    links = verified_links(_pairs(first, _leaders(first, 1), min_percent), sets, min_percent).checkpoint()
     labels = connected_components(links)
     unsettled = _mixed(_with_components(unsettled.drop("band"), labels)).checkpoint()
 
     leaders_per_bucket = 1
     while not unsettled.isEmpty():
         leaders = _leaders(unsettled, leaders_per_bucket)
-        found = verified_links(_pairs(unsettled, leaders), sets, min_percent).checkpoint()
+        found = verified_links(_pairs(unsettled, leaders, min_percent), sets, min_percent).checkpoint()
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-        compared = leaders.select("bucket", F.col("leader").alias("node"))
+        compared = leaders.select("bucket", "leader.node")
         left = unsettled.join(compared, ["bucket", "node"], "left_anti")
         unsettled = _mixed(_with_components(left, labels)).checkpoint()
-        unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
-        leaders_per_bucket *= 16
+        if leaders_per_bucket == 1:
+            unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
+        leaders_per_bucket *= LEADER_GROWTH
 
     found = nodes.join(labels, "node", "left")
     component = F.coalesce("component", "node")
