@@ -18,6 +18,8 @@ from derivscreen.sources.tables import read_table
 
 # Tables of ids up to this many rows (under 32 MB) are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+# Training data keeps one of the documents that are similar to this many percent.
+NEAR_DUPLICATE_PERCENT = 80
 
 
 def _by_id(table: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    copies = near_duplicates.duplicate_components(docs).where("id != component_id").select(F.col("id").alias("doc_id"))
+    parts = near_duplicates.duplicate_components(docs, min_percent=NEAR_DUPLICATE_PERCENT)
+    copies = parts.where("id != component_id").select(F.col("id").alias("doc_id"))
     return docs.join(_by_id(copies), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,14 +2,15 @@
 
 A document's set is its distinct five-word shingles (case of A-Z ignored; a
 shorter text is one shingle). Two documents are linked when their sets have
-a Jaccard similarity of at least 0.85, and a document's component holds
-everything reachable over links.
+a Jaccard similarity of at least 0.85 (or another threshold that the caller
+names), and a document's component holds everything reachable over links.
 
 Method. Each of 144 permutations of the hashed shingles gives two signature
 values, its minimum and its maximum, so 288 values cost 144 hash evaluations.
-Thirty-six bands of eight values put documents into buckets: a pair at exactly
-0.85 shares no bucket with probability 1e-5, a pair at 0.9 with 1e-9, while
-pairs that share a common passage (0.3) rarely meet.
+Bands of several values each put documents into buckets. They are as long as
+they can be while a pair at exactly the threshold shares no bucket with a
+probability of about 1e-5 at most: thirty-six bands of eight values for 0.85,
+forty-eight of six for 0.8. Pairs that share a common passage (0.3) rarely meet.
 Documents with equal sets are folded into one representative first.
 
 Buckets are resolved without listing their pairs. Per round each bucket
@@ -32,7 +33,7 @@ shingle that only one of the two has. Only the others are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ from derivscreen.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 PERMUTATIONS = 144
-BANDS = 36
+# Probability with which a pair at the threshold may share no bucket.
+MAX_MISSED = 1.1e-5
 # Bands of the first round; the later ones read all bands.
 FIRST_BANDS = 4
 # A component provides a bucket's leaders when it has at least this share of the members.
@@ -58,11 +60,18 @@ LEADER_GROWTH = 64
 
 _random = np.random.default_rng(7)
 PERMUTATION_FACTORS = _random.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
-BAND_FACTORS = _random.integers(1, 2**63, 2 * PERMUTATIONS // BANDS, dtype=np.uint64) | np.uint64(1)
+BAND_FACTORS = _random.integers(1, 2**63, 2 * PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
 SIGNATURE_SCHEMA = "id long, n_shingles long, set_high long, set_low long, bands array<long>"
 
 
+def band_count(min_percent: int) -> int:
+    """The fewest equal bands of a signature that miss hardly any pair of ``min_percent`` percent similarity."""
+    values = 2 * PERMUTATIONS
+    counts = [n for n in range(1, values + 1) if values % n == 0]
+    return next((n for n in counts if (1 - (min_percent / 100) ** (values // n)) ** n <= MAX_MISSED), values)
+
+
 def min_max_signature(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Minimum and maximum of each text's shingles under every permutation (texts x 2 * permutations)."""
     out = np.empty((2 * PERMUTATIONS, len(firsts)), dtype=np.uint64)
@@ -73,11 +82,11 @@ def min_max_signature(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return out.T
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit bucket key per text and band; value ``k`` belongs to band ``k`` modulo the band count."""
-    values = signature.reshape(len(signature), -1, BANDS)
-    keys = (values * BAND_FACTORS[None, :, None]).sum(axis=1, dtype=np.uint64)
-    keys += np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    values = signature.reshape(len(signature), -1, bands)
+    keys = (values * BAND_FACTORS[None, : values.shape[1], None]).sum(axis=1, dtype=np.uint64)
+    keys += np.arange(bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     keys ^= keys >> np.uint64(29)
     return keys * np.uint64(0xBF58476D1CE4E5B9)
 
@@ -87,30 +96,33 @@ def _text_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(words, word_hashes(words, fold_case=True), SHINGLE_WORDS)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, at = batch.column(0), 0
-        for texts in text_slices(batch.column(1)):
-            shingles, bounds = _text_sets(texts)
-            n = len(texts)
-            sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
-            for t in range(n):
-                if bounds[t] < bounds[t + 1]:
-                    distinct = np.unique(shingles[bounds[t] : bounds[t + 1]])
-                    sizes[t] = len(distinct)
-                    sums[0, t] = distinct.sum(dtype=np.uint64)
-                    sums[1, t] = (distinct * (distinct >> np.uint64(17))).sum(dtype=np.uint64)
-            full = np.flatnonzero(sizes)
-            keys = band_keys(min_max_signature(shingles, bounds[full])) if len(full) else np.zeros((0, BANDS), np.uint64)
-            lengths = np.where(sizes > 0, BANDS, 0)
-            bands = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(keys.reshape(-1).view(np.int64))
-            )
-            yield pa.RecordBatch.from_arrays(
-                [ids[at : at + n], pa.array(sizes), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), bands],
-                ["id", "n_shingles", "set_high", "set_low", "bands"],
-            )
-            at += n
+def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch.column(0), 0
+            for texts in text_slices(batch.column(1)):
+                shingles, bounds = _text_sets(texts)
+                n = len(texts)
+                sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
+                for t in range(n):
+                    if bounds[t] < bounds[t + 1]:
+                        distinct = np.unique(shingles[bounds[t] : bounds[t + 1]])
+                        sizes[t] = len(distinct)
+                        sums[0, t] = distinct.sum(dtype=np.uint64)
+                        sums[1, t] = (distinct * (distinct >> np.uint64(17))).sum(dtype=np.uint64)
+                full = np.flatnonzero(sizes)
+                keys = band_keys(min_max_signature(shingles, bounds[full]), n_bands) if len(full) else np.zeros((0, n_bands), np.uint64)
+                lengths = np.where(sizes > 0, n_bands, 0)
+                bands = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(keys.reshape(-1).view(np.int64))
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [ids[at : at + n], pa.array(sizes), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), bands],
+                    ["id", "n_shingles", "set_high", "set_low", "bands"],
+                )
+                at += n
+
+    return sign
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +262,7 @@ def duplicate_components(
     columns may have any names. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = texts.mapInArrow(_signatures, SIGNATURE_SCHEMA).checkpoint()
+    signed = texts.mapInArrow(_signatures(band_count(min_percent)), SIGNATURE_SCHEMA).checkpoint()
     filled = signed.where("n_shingles > 0")
     nodes = filled.groupBy("set_high", "set_low").agg(F.min("id").alias("node")).checkpoint()
 

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from derivscreen.llm import decontamination, mixture, near_duplicates, page_text, secrets, shards, token_counts, toxicity
 from derivscreen.llm.repetition import repetition_counts, repetition_of
 from derivscreen.llm.web_archive import read_archives, write_archives
@@ -56,6 +57,25 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_pipeline_drops_copies_from_eighty_percent(spark):
+    def edited(prefix, edits):
+        words = numbered(0, 124, prefix).split()
+        for edit in range(edits):
+            words[10 + 20 * edit] = f"{prefix}x{edits}.{edit}"
+        return " ".join(words)
+
+    # Of 120 shingles, an edit changes five: two edits leave a similarity of 110 / 130, three leave 105 / 135.
+    texts = [edited(f"p{k}.", edits) for k in range(20) for edits in (0, 2, 3)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
+    assert sorted(row.doc_id for row in kept) == sorted([*range(0, 60, 3), *range(2, 60, 3)])
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_miss_hardly_any_pair_at_the_threshold(percent):
+    bands = near_duplicates.band_count(percent)
+    assert (1 - (percent / 100) ** (2 * near_duplicates.PERMUTATIONS // bands)) ** bands < 2e-5
+
+
 def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
     item = numbered(0, 40, "b")
     words = item.split()
