@@ -5,6 +5,10 @@ documents that contain benchmark items go, sources are mixed to their target
 weights, and the result is laid out in shards that each hold the mixture.
 Every stage reads what the one before it wrote, so a run that is stopped can
 go on from its last finished stage.
+
+Document ids may be null or stand in several rows: each row counts as a
+document of its own. The stages tell rows apart by a number in ``_row``,
+which is written with them until the mixture repeats rows.
 """
 
 from __future__ import annotations
@@ -20,9 +24,19 @@ from derivscreen.sources.tables import read_table
 BROADCAST_ROWS = 2_000_000
 # Training data keeps one of the documents that are similar to this many percent.
 NEAR_DUPLICATE_PERCENT = 80
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Rows with their numbers; where they have none yet, they are written with new ones, so that every read sees the same."""
+    if ROW in docs.columns:
+        return docs
+    path = run_folder(spark, "numbered-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _by_id(table: DataFrame) -> DataFrame:
+def _by_row(table: DataFrame) -> DataFrame:
     table = table.checkpoint()
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
@@ -30,27 +44,36 @@ def _by_id(table: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts; it learns from the labels of those that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~toxicity.is_held_out("doc_id"))
-    return toxicity.without_toxic(docs, toxicity.train(docs, labels))
+    accepted = toxicity.without_toxic(docs, toxicity.train(docs, labels))
+    return accepted.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    parts = near_duplicates.duplicate_components(docs, min_percent=NEAR_DUPLICATE_PERCENT)
-    copies = parts.where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(_by_id(copies), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates: that with the smallest id, one without an id only if none has any."""
+    docs = _numbered(spark, docs)
+    parts = near_duplicates.duplicate_components(docs, ROW, min_percent=NEAR_DUPLICATE_PERCENT)
+    parts = parts.select(F.col("id").alias(ROW), "component_id").checkpoint()
+    by_id = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
+    kept = parts.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(by_id).alias("first"))
+    copies = parts.join(kept.select(F.col("first")[ROW].alias(ROW)), ROW, "left_anti").select(ROW)
+    return docs.join(_by_row(copies), ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(_by_id(found.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    docs = _numbered(spark, docs)
+    texts = docs.select(F.col(ROW).alias("doc_id"), "text")
+    found = decontamination.benchmark_matches(texts, read_table(spark, tables_dir, "benchmark"))
+    found = found.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.join(_by_row(found), ROW, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mixture takes it."""
-    copies = mixture.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(_by_id(copies), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    docs = _numbered(spark, docs)
+    copies = mixture.mix_sources(docs, row_col=ROW).where("copies > 0").select(ROW, "copies")
+    repeated = docs.join(_by_row(copies), ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(docs.columns).drop(ROW)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

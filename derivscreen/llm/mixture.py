@@ -79,7 +79,7 @@ def _running_copies(rank: Column, rate: Column) -> Column:
     return F.floor(rank * rate + 0.5 + 1e-6)
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, row_col: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and whole ``copies`` of every document.
 
     Copies follow the running sum of rates over a source's documents in the
@@ -87,8 +87,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     What is left to the target is then met by single copies of the best size.
     Null texts have no words; a null source is a source of its own; repeated
     ids count one by one. No document has more than ``MAX_REPEATS`` copies.
+    The result keeps ``row_col``, which tells rows with equal ids apart.
     """
+    row = [row_col] if row_col else []
     sized = docs.select(
+        *row,
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -99,7 +102,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     # Lengths within half a per cent share a bucket; sixteen parts by hash keep a common length apart.
     length = F.floor(F.log1p("size") * 200).cast("long")
     bucket = length * 16 + F.pmod("_tie", F.lit(16))
-    ranked = with_rank(sized, "source", bucket, ["size", "_tie", "doc_id"]).drop("group_rows")
+    ranked = with_rank(sized, "source", bucket, ["size", "_tie", "doc_id", *row]).drop("group_rows")
     copies = _running_copies(F.col("rank"), F.col("rate")) - _running_copies(F.col("rank") - 1, F.col("rate"))
     mixed = (
         ranked.join(rates, F.col("source").eqNullSafe(F.col("_source")))

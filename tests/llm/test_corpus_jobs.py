@@ -70,6 +70,30 @@ def test_pipeline_drops_copies_from_eighty_percent(spark):
     assert sorted(row.doc_id for row in kept) == sorted([*range(0, 60, 3), *range(2, 60, 3)])
 
 
+def test_pipeline_stages_tell_rows_without_an_id_of_their_own_apart(spark, tmp_path):
+    item = numbered(0, 40, "b")
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "same"), (5, "same"), (5, "same"), (None, item), (5, numbered(0, 50)), (None, "alone"), (None, None)]
+    docs = spark.createDataFrame([(i, text, None, "s", None) for i, text in rows], DOCS).repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    expected = [(5, "same"), (None, item), (5, numbered(0, 50)), (None, "alone"), (None, None)]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(expected)
+    left = corpus_pipeline.drop_contaminated(spark, left, str(tmp_path))
+    expected.remove((None, item))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(expected)
+
+
+def test_pipeline_mixes_rows_with_null_and_repeated_ids(spark):
+    texts = [f"{numbered(0, 20)} t{i}" for i in range(300)]
+    rows = [(None if i % 3 else i % 2, text, None, "abc"[i % 3 and i % 2 + 1], None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    copies = Counter(row.text for row in mixed.collect())
+    assert mixed.columns == docs.columns
+    assert max(copies.values()) <= 3 and abs(sum(copies.values()) - 300) <= 3
+    assert any(row[0] is None and copies[row[1]] for row in rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_miss_hardly_any_pair_at_the_threshold(percent):
     bands = near_duplicates.band_count(percent)
