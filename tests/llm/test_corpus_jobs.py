@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from derivscreen.llm import decontamination, mixture, near_duplicates, page_text, secrets, shards, token_counts, toxicity
@@ -163,6 +164,30 @@ def test_prefix_counts_equal_encoding_every_prefix(text):
     assert counter.totals([text]) == [encoded[-1]]
 
 
+def test_stored_counts_answer_cuts_and_budgets(spark, tmp_path):
+    texts = ["one  unbelievable word", None, "", "é日 x ", numbered(0, 3000)]
+    docs, model = documents(spark, texts), token_counts.read_model()
+    encoder = token_counts.PrefixCounter(model)._encoder
+    stored = token_counts.prefix_counts(docs, model).checkpoint()
+    found = stored.select(
+        "id",
+        "counts",
+        token_counts.tokens_until(F.col("counts"), 7).alias("until"),
+        token_counts.chars_within(F.col("counts"), 4).alias("within"),
+    )
+    for row in found.collect():
+        text = texts[row.id] or ""
+        assert row.until == len(encoder.encode(text[:7]))
+        assert row.within == max(i for i in range(min(len(text), 99) + 1) if len(encoder.encode(text[:i])) <= 4)
+    ends = {row.id: row.counts for row in token_counts.word_end_counts(docs, model).collect()}
+    assert ends[0] == [len(encoder.encode(text)) for text in ("one", "one  unbelievable", texts[0])]
+    assert ends[1] == ends[2] == []
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for row in token_counts.document_token_counts(spark, str(tmp_path)).collect():
+        n_tokens = len(encoder.encode(texts[row.doc_id] or ""))
+        assert (row.n_tokens, row.over_limit) == (n_tokens, n_tokens > 4096)
+
+
 def test_secrets_and_learnt_formats(spark):
     # Made-up credentials.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(200)]
