@@ -1,6 +1,6 @@
 """Secrets in texts: fixed patterns, and formats learnt from the credentials that these find.
 
-Credentials found by the patterns in a sample of documents are the labelled
+Credentials found by the patterns in any document are the labelled
 examples of a format. Their prefix tree is turned into a probabilistic
 automaton by merging states whose frequencies of ending and of going on with
 each character are compatible. Every other credential-like string is then
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ HEX = re.compile("[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
-SAMPLE_DOCUMENTS = 20_000
+# A format is learnt from up to this many distinct credentials.
 SAMPLE_CREDENTIALS = 1_000
 # Merging accepts differences that chance explains with this probability.
 MERGE_LEVEL = 0.05
@@ -171,14 +172,16 @@ def span_list(spans: list[tuple[int, int, str]]) -> str:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Credentials by kind, and how often each character stands in the sampled texts (kind "text")."""
+    """Credentials by kind, and how often each ASCII character stands in the texts (kind "text")."""
     for batch in batches:
         found: Counter[tuple[str, str]] = Counter()
-        for text in batch.column(0).to_pylist():
-            if text:
+        characters = np.zeros(128, np.int64)
+        for texts in text_slices(batch.column(0)):
+            for text in texts.to_pylist():
                 for start, end, kind in base_spans(text):
                     found[kind, ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]] += 1
-                found.update({("text", character): n for character, n in Counter(text).items() if character.isascii()})
+                characters += np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)[:128]
+        found.update({("text", chr(k)): int(characters[k]) for k in np.flatnonzero(characters)})
         yield pa.RecordBatch.from_pydict(
             {
                 "kind": pa.array([kind for kind, _ in found], pa.string()),
@@ -189,12 +192,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_formats(docs: DataFrame) -> SecretFinder:
-    """Learn from up to ``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_CREDENTIALS`` distinct credentials a kind."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
+    """Learn from all documents, and from up to ``SAMPLE_CREDENTIALS`` of the distinct credentials of each kind."""
     found = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id", "left_semi")
-        .select("text")
+        docs.select("text")
         .mapInArrow(_examples, "kind string, value string, n long")
         .groupBy("kind", "value")
         .agg(F.sum("n").alias("n"))

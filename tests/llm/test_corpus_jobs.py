@@ -201,6 +201,16 @@ def test_secrets_and_learnt_formats(spark):
     assert (rows[203].n_access, rows[203].spans) == (1, "access:0:20")
 
 
+def test_a_credential_in_one_of_many_documents_gives_a_format(spark):
+    ids = spark.range(20_001).withColumnRenamed("id", "doc_id")
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    # A made-up credential.
+    text = F.when(F.col("doc_id") == last, "AKIA" + "A1" * 8).otherwise("zz")
+    finder = secrets.learn_formats(ids.withColumn("text", text))
+    assert len(finder.formats) == 1
+    assert finder._ordinary["z"] == pytest.approx(0, abs=0.01)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://h/{i}", html) for i, html in enumerate(["<p>é</p>", "<p>é</p>", None, "", "x" * 100_000])]
     folder = str(tmp_path / "archives")
