@@ -1,38 +1,35 @@
 """Main text of web pages, with templates learnt per host.
 
-Pages of one host share a template. Pairs of their element trees are aligned
-by simple tree matching: the largest set of matching elements that keeps
-their order and nesting. Text that stays the same in an aligned element is
-template, text that varies is content. What a page marks as its article is
-kept whole; elsewhere, template text is dropped, and so are the parts that
-their tags or names mark as menus, headers, footers, notices, adverts, forms
-or reader comments.
+Pages of one host share a template. Their element trees are laid over each
+other: a slot is a text at a path of elements from the root, and a slot that
+most pages of the host have is template, while text that varies is content.
+All pages of a host count, with all their elements. What a page marks as its
+article is kept whole; elsewhere, template text is dropped, and so are the
+parts that their tags or names mark as menus, headers, footers, notices,
+adverts, forms or reader comments.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as markup
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derivscreen.sources.tables import read_table
 
-# A host's template is learnt from up to this many of its pages, chosen by a hash of their ids.
-PAGES_PER_HOST = 8
-# Text is template when it stays the same in at least this many pages of the host, and in most of them.
+# Text is template when it stays the same in at least this many different pages of the host, and in most of them.
 MIN_TEMPLATE_PAGES = 3
-# Children of one element that take part in the alignment, and elements of one page.
-MAX_ALIGNED_CHILDREN, MAX_ALIGNED_ELEMENTS = 60, 2_000
 
-# Chosen page ids and templates up to these sizes are sent to every task, so that pages stay where they are.
-BROADCAST_IDS, BROADCAST_BYTES = 2_000_000, 32 << 20
+# Templates up to this size are sent to every task, so that pages stay where they are.
+BROADCAST_BYTES = 32 << 20
+# Stands in the slots of every page, so that its count is the number of pages.
+PAGE_SLOT = 0
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
@@ -137,85 +134,76 @@ def parse(page: str) -> Element:
     return root
 
 
-def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: size of the largest ordered matching of two trees, and its pairs of elements."""
-    if a.name != b.name:
-        return 0, []
-    left = [c for c in a.children if isinstance(c, Element)][:MAX_ALIGNED_CHILDREN]
-    right = [c for c in b.children if isinstance(c, Element)][:MAX_ALIGNED_CHILDREN]
-    row: list[tuple[int, tuple]] = [(0, ())] * (len(right) + 1)
-    for x in left:
-        previous, row = row, [(0, ())]
-        for k, y in enumerate(right):
-            size, pairs = align(x, y)
-            together = (previous[k][0] + size, (previous[k][1], pairs)) if size else (0, ())
-            row.append(max(together, previous[k + 1], row[k], key=lambda cell: cell[0]))
-    matched, chain = [(a, b)], row[-1][1]
-    while chain:
-        chain, pairs = chain
-        matched += pairs
-    return row[-1][0] + 1, matched
-
-
-def _elements(tree: Element) -> int:
-    return 1 + sum(_elements(child) for child in tree.children if isinstance(child, Element))
-
-
-def learn_template(pages: list[str]) -> list[str]:
-    """Texts that stay in place across pages of one host, each as ``element name`` + newline + text."""
-    trees = [tree for tree in map(parse, dict.fromkeys(pages)) if _elements(tree) <= MAX_ALIGNED_ELEMENTS]
-    if len(trees) < MIN_TEMPLATE_PAGES:
-        return []
-    constant: Counter[str] = Counter()
-    for other in trees[1:]:
-        _, pairs = align(trees[0], other)
-        same = {
-            f"{a.name}\n{text}"
-            for a, b in pairs
-            if not a.article
-            for text in a.children
-            if isinstance(text, str) and text in b.children
-        }
-        constant.update(same)
-    needed = max(MIN_TEMPLATE_PAGES - 1, (len(trees) - 1) // 2 + 1)
-    return sorted(text for text, n in constant.items() if n >= needed)
-
-
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """Text blocks of a page's articles, or of the whole page if none is marked, joined by newlines."""
+def blocks(page: str) -> Iterator[tuple[str, Element, int]]:
+    """Text blocks in page order, each with its element and its slot, a hash of the element's path and the text.
+
+    Every element comes before its blocks, with an empty text.
+    """
+    root = parse(page)
+    stack: list[tuple[Element | str, Element, bytes]] = [(child, root, b"") for child in reversed(root.children)]
+    while stack:
+        node, parent, path = stack.pop()
+        if isinstance(node, Element):
+            path = _digest(path, node.name)
+            yield "", node, PAGE_SLOT
+            stack += [(child, node, path) for child in reversed(node.children)]
+        else:
+            yield node, parent, int.from_bytes(_digest(path, f"\n{node}"), "big", signed=True)
+
+
+def _digest(path: bytes, step: str) -> bytes:
+    return hashlib.blake2b(path + step.encode(errors="replace"), digest_size=8).digest()
+
+
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+    """Text blocks of a page's articles, or of the whole page if none is marked, without the template's slots."""
     if not page:
         return ""
     articles: list[str] = []
     others: list[str] = []
     has_article = False
-    root = parse(page)
-    stack: list[tuple[Element | str, Element]] = [(child, root) for child in reversed(root.children)]
-    while stack:
-        node, parent = stack.pop()
-        if isinstance(node, Element):
-            has_article |= node.article
-            stack += [(child, node) for child in reversed(node.children)]
-        elif parent.article:
-            articles.append(node)
-        elif not parent.dropped and f"{parent.name}\n{node}" not in template:
-            others.append(node)
+    for text, element, slot in blocks(page):
+        has_article |= element.article
+        if not text:
+            continue
+        if element.article:
+            articles.append(text)
+        elif not element.dropped and slot not in template:
+            others.append(text)
     return "\n".join(articles if has_article else others)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)`` of the hosts that have one, from ``pages(page_id, host, html)``."""
-    part = F.pmod(F.xxhash64("page_id"), F.lit(PAGES_PER_HOST))
-    chosen = pages.groupBy("host", part.alias("part")).agg(F.min("page_id").alias("page_id")).select("page_id")
-    chosen = chosen.checkpoint()
-    small = chosen.count() <= BROADCAST_IDS
-    sample = pages.join(F.broadcast(chosen) if small else chosen, "page_id", "left_semi")
+def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots = [[PAGE_SLOT, *({slot for _, _, slot in blocks(page)} - {PAGE_SLOT})] for page in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(slots, pa.list_(pa.int64()))], ["host", "page", "slots"]
+        )
 
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        template = learn_template(rows["html"].dropna().tolist())
-        found = [(rows["host"].iloc[0], template)] if template else []
-        return pd.DataFrame(found, columns=["host", "template"])
 
-    return sample.groupBy("host").applyInPandas(learn, "host string, template array<string>")
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, template)`` of the hosts that have one, from ``pages(host, html)``; equal pages count once."""
+    different = (
+        pages.where("html is not null")
+        .select("host", F.xxhash64("html").alias("page"), "html")
+        .mapInArrow(_page_slots, "host string, page long, slots array<long>")
+        .dropDuplicates(["host", "page"])
+    )
+    counts = (
+        different.select("host", F.explode("slots").alias("slot"))
+        .groupBy("host", "slot")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_TEMPLATE_PAGES)
+        .checkpoint()
+    )
+    n_pages = counts.where(F.col("slot") == PAGE_SLOT).select("host", F.col("n").alias("n_pages"))
+    return (
+        counts.where(F.col("slot") != PAGE_SLOT)
+        .join(n_pages, "host")
+        .where("2 * n > n_pages")
+        .groupBy("host")
+        .agg(F.collect_list("slot").alias("template"))
+    )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -224,8 +212,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null and empty pages give an empty text. Pages without a url share a template of their own.
     """
     rows = pages.select("page_id", "url", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1)).alias("host"), "html")
-    templates = host_templates(rows.drop("url")).checkpoint()
-    size = templates.agg(F.sum(F.octet_length("host") + F.octet_length(F.concat_ws("", "template")))).first()[0] or 0
+    templates = host_templates(rows.select("host", "html")).checkpoint()
+    size = templates.agg(F.sum(F.octet_length("host") + 8 * F.size("template"))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         templates = F.broadcast(templates)
 

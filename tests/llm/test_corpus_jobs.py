@@ -224,7 +224,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert [(i, rows[i].refers_to) for i in (1, 3)] == [(1, 0), (3, 2)]
 
 
-def test_page_text_keeps_the_article_and_drops_the_template():
+def host_texts(spark, pages):
+    rows = [(i, f"http://host/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [row.text for row in sorted(found, key=lambda row: row.page_id)]
+
+
+@pytest.mark.parametrize("n_paragraphs", [1, 70, 2500])
+def test_page_text_finds_the_template_of_three_pages_of_any_length(spark, n_paragraphs):
+    stories = ["\n".join(f"Story {i} {k}" for k in range(n_paragraphs)) for i in range(3)]
+    pages = ["".join(f"<p>{line}</p>" for line in story.split("\n")) + "<div>Our site</div>" for story in stories]
+    assert host_texts(spark, pages) == stories
+
+
+def test_page_text_keeps_the_article_and_drops_the_template(spark):
     page = (
         "<html><body><nav><a>Menu</a></nav><div class='cookie-notice'>We use cookies</div><main><header><h1>Title &amp; "
         "more</h1></header><p>One<br>two <b>th</b>ree<p>Next<div class=comments><p>Reader</p></div></main>"
@@ -232,8 +245,7 @@ def test_page_text_keeps_the_article_and_drops_the_template():
     )
     assert page_text.main_text(page) == "Title & more\nOne two three\nNext"
     plain = [f"<div id=top>Our site</div><div id=body><p>Story {i}</p></div>" for i in range(5)]
-    template = frozenset(page_text.learn_template(plain))
-    assert [page_text.main_text(page, template) for page in plain] == [f"Story {i}" for i in range(5)]
+    assert host_texts(spark, plain) == [f"Story {i}" for i in range(5)]
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
