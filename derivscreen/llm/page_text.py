@@ -3,10 +3,11 @@
 Pages of one host share a template. Their element trees are laid over each
 other: a slot is a text at a path of elements from the root, and a slot that
 most pages of the host have is template, while text that varies is content.
-All pages of a host count, with all their elements. What a page marks as its
-article is kept whole; elsewhere, template text is dropped, and so are the
-parts that their tags or names mark as menus, headers, footers, notices,
-adverts, forms or reader comments.
+All pages of a host count, with all their elements. Template text is dropped,
+inside what a page marks as its article too, unless nothing of the article
+would be left. On pages without an article, so are the parts that their tags
+or names mark as menus, headers, footers, notices, adverts, forms or reader
+comments.
 """
 
 from __future__ import annotations
@@ -159,7 +160,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """Text blocks of a page's articles, or of the whole page if none is marked, without the template's slots."""
     if not page:
         return ""
-    articles: list[str] = []
+    articles: list[tuple[str, bool]] = []
     others: list[str] = []
     has_article = False
     for text, element, slot in blocks(page):
@@ -167,10 +168,12 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         if not text:
             continue
         if element.article:
-            articles.append(text)
+            articles.append((text, slot in template))
         elif not element.dropped and slot not in template:
             others.append(text)
-    return "\n".join(articles if has_article else others)
+    if has_article:
+        return "\n".join([text for text, constant in articles if not constant] or [text for text, _ in articles])
+    return "\n".join(others)
 
 
 def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,6 +230,14 @@ def host_texts(spark, pages):
     return [row.text for row in sorted(found, key=lambda row: row.page_id)]
 
 
+def test_page_text_drops_constant_text_inside_articles(spark):
+    pages = [f"<article><p>Story {i}</p><p>Read more on our site</p></article>" for i in range(4)]
+    assert host_texts(spark, pages) == [f"Story {i}" for i in range(4)]
+    # Equal pages say nothing about a template, and an article never loses all its text.
+    assert host_texts(spark, pages[:1] * 5) == ["Story 0\nRead more on our site"] * 5
+    assert host_texts(spark, [f"<p>{i}</p><article>Same</article>" for i in range(4)]) == ["Same"] * 4
+
+
 @pytest.mark.parametrize("n_paragraphs", [1, 70, 2500])
 def test_page_text_finds_the_template_of_three_pages_of_any_length(spark, n_paragraphs):
     stories = ["\n".join(f"Story {i} {k}" for k in range(n_paragraphs)) for i in range(3)]
