@@ -6,5 +6,7 @@ main-text extraction (``page_text``), toxicity scoring (``toxicity``),
 source mixing (``mixture``), secret scanning (``secrets``), web archives
 (``web_archive``), near-duplicate detection (``near_duplicates``), sharding
 (``shards``), repetition rules (``repetition``), token counts
-(``token_counts``) and benchmark decontamination (``decontamination``).
+(``token_counts``), benchmark decontamination (``decontamination``), ranked
+search (``lexical_search``), a similarity join (``shared_shingles``) and the
+repair of conversations (``conversations``).
 """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from derivscreen.llm.stored import stored
+
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node either has one smaller neighbour and no larger one, or larger ones only."""
@@ -21,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours to its smallest neighbour, then its smaller ones. Both
     keep the graph connected, and together they end in stars after about
     log^2(nodes) steps. Each step groups by node with map-side minima, and
-    its links are written to the checkpoint folder.
+    its links are written to files, whose size decides how the next one joins them.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-    edges = edges.checkpoint()
+    edges = stored(edges, "links")
     while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("u != v")
             .distinct()
         )
-        edges = small.checkpoint()
+        edges = stored(small, "links")
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(centres)
