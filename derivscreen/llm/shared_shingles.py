@@ -42,10 +42,12 @@ MIN_PERCENT = 90
 CELL_BITS = 18
 # Steps of the order per doubling of a cell's count.
 STEPS_PER_DOUBLING = 6
-# Shingles of a document are marked in a bitmap of so many 64-bit numbers.
-MARK_NUMBERS = 8
+# A set's bitmap says for each bit whether an odd number of shingles falls on it. It has so many 64-bit numbers at
+# least, and doubles with the set, so that it holds half a bit a shingle or more.
+MARK_NUMBERS = 16
+SHINGLES_PER_NUMBER = 128
 
-SET_SCHEMA = "doc_id long, n_shingles long, node binary, group binary, prefix array<long>, marks array<long>"
+SET_SCHEMA = "doc_id long, n_shingles long, node binary, group long, prefix array<long>, marks array<long>"
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,18 +93,27 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values), pa.int64()))
 
 
-def _node(ordered: np.ndarray) -> bytes:
-    """A 128-bit name of a set of numbers."""
+def _sums(ordered: np.ndarray) -> np.ndarray:
     mixed = ordered.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)
-    sums = [mixed.sum(dtype=np.uint64), (mixed * (mixed >> np.uint64(17))).sum(dtype=np.uint64)]
-    return np.array(sums).tobytes()
+    return np.array([mixed.sum(dtype=np.uint64), (mixed * (mixed >> np.uint64(17))).sum(dtype=np.uint64)])
+
+
+def _node(ordered: np.ndarray) -> bytes:
+    """A 128-bit name of a set."""
+    return _sums(ordered).tobytes()
+
+
+def _number(values: np.ndarray) -> int:
+    """A 64-bit name of a group's prefix and size."""
+    return int(_sums(values).view(np.int64)[1])
 
 
 def _marks(ordered: np.ndarray) -> np.ndarray:
-    marks = np.zeros(64 * MARK_NUMBERS, dtype=bool)
-    marks[ordered % len(marks)] = True
-    return np.packbits(marks).view(np.int64)
+    numbers = MARK_NUMBERS
+    while numbers * SHINGLES_PER_NUMBER < len(ordered):
+        numbers *= 2
+    return np.packbits(np.bincount(ordered % (64 * numbers), minlength=64 * numbers) % 2).view(np.int64)
 
 
 def prefix_length(n_shingles: int, min_percent: int) -> int:
@@ -117,13 +128,13 @@ def _describe(places: np.ndarray, min_percent: int) -> Callable[[Iterator[pa.Rec
             for texts in text_slices(batch.column(1)):
                 sets = _ordered_sets(texts, places)
                 prefixes = [s[: prefix_length(len(s), min_percent)] for s in sets]
-                groups = [_node(np.append(p, len(s))) if len(s) else None for s, p in zip(sets, prefixes, strict=True)]
+                groups = [_number(np.append(p, len(s))) for s, p in zip(sets, prefixes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids[at : at + len(texts)],
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_node(s) if len(s) else None for s in sets], pa.binary()),
-                        pa.array(groups, pa.binary()),
+                        pa.array(groups, pa.int64()),
                         _lists(prefixes),
                         _lists([_marks(s) for s in sets]),
                     ],
@@ -152,12 +163,26 @@ def _sizes_allow(min_percent: int) -> Column:
     return (100 + min_percent) * shared >= min_percent * (F.col("l.size") + F.col("r.size"))
 
 
+def _folded(marks: str, numbers: Column) -> Column:
+    """A bitmap of half the size, as the set would have it."""
+    halves = F.slice(marks, F.lit(1), numbers), F.slice(marks, numbers + 1, numbers)
+    return F.when(F.size(marks) > numbers, F.zip_with(*halves, lambda one, other: one.bitwiseXOR(other))).otherwise(F.col(marks))
+
+
 def _marks_allow(min_percent: int) -> Column:
-    """False only where sizes and bitmaps prove two sets too different: each differing bit is a shingle of only one."""
-    sizes = F.col("l.size") + F.col("r.size")
-    differing = sum(F.bit_count(F.col("l.marks")[k].bitwiseXOR(F.col("r.marks")[k])) for k in range(MARK_NUMBERS))
-    apart = F.greatest(differing, F.abs(F.col("l.size") - F.col("r.size")))
-    return 100 * (sizes - apart) >= min_percent * (sizes + apart)
+    """False only where sizes and bitmaps prove two sets too different: under a differing bit lies a shingle of only one.
+
+    The sizes must differ by less than a factor of two, so that one bitmap is twice as long as the other at most.
+    """
+    small, large = F.least("l.size", "r.size"), F.greatest("l.size", "r.size")
+    numbers = F.least(F.size("l.marks"), F.size("r.marks"))
+    bits = F.zip_with(
+        _folded("l.marks", numbers), _folded("r.marks", numbers), lambda one, other: F.bit_count(one.bitwiseXOR(other))
+    )
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return F.when(
+        100 * small >= min_percent * large, 100 * (small + large - apart) >= min_percent * (small + large + apart)
+    ).otherwise(False)
 
 
 def _ordered_pair(one: str, other: str) -> list[Column]:
@@ -171,13 +196,15 @@ class Corpus:
         self.texts, self.min_percent = texts, min_percent
         self.places = shingle_places(texts)
         self.rows = stored(texts.mapInArrow(_describe(self.places, min_percent), SET_SCHEMA), "shingle-sets")
-        described = [F.first(name).alias(name) for name in ("group", "n_shingles", "prefix", "marks")]
-        sets = self.rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *described)
-        self.sets = stored(sets.withColumnRenamed("n_shingles", "size"), "distinct-sets")
-
-        first = [F.min("node").alias("leader"), F.first("size").alias("size"), F.first("prefix").alias("prefix")]
-        groups = self.sets.groupBy("group").agg(*first)
-        lists = groups.select("group", "leader", "size", F.posexplode("prefix").alias("position", "shingle"))
+        filled = self.rows.where("node IS NOT NULL").withColumnRenamed("n_shingles", "size")
+        described = [F.first(name).alias(name) for name in ("group", "size", "marks")]
+        self.sets = stored(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *described), "distinct-sets")
+        sizes = self.sets.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+        self.groups = stored(sizes, "prefix-groups")
+
+        groups = filled.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+        place = F.posexplode("prefix").alias("position", "shingle")
+        lists = groups.select("group", F.col("size").cast("int").alias("size"), place)
         shared = lists.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
         self.lists = stored(lists.join(shared, "shingle"), "shingle-lists")
 
@@ -185,27 +212,49 @@ class Corpus:
         """Every group with the leader of each of its shingles, every member with the leader of its group."""
         # Sizes that differ too much cannot link: a shingle has a leader for each range of sizes.
         lists = self.lists.withColumn("span", F.floor(F.log(F.col("size").cast("double")) * 10))
-        first = F.min(F.struct("position", "leader", "size", "group")).alias("first")
+        first = F.min(F.struct("position", "group", "size")).alias("first")
         leaders = lists.groupBy("shingle", "span").agg(first).select("shingle", "span", "first.*")
-        met = lists.alias("l").join(leaders.alias("r"), ["shingle", "span"])
-        met = met.where((F.col("l.group") != F.col("r.group")) & _sizes_allow(self.min_percent))
-        groups = self.sets.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        members = self.sets.join(groups, "group").where("node != leader")
-        return (
-            met.select(*_ordered_pair("l.leader", "r.leader"))
-            .unionByName(members.select(*_ordered_pair("node", "leader")))
+        met = (
+            lists.alias("l")
+            .join(leaders.alias("r"), ["shingle", "span"])
+            .where((F.col("l.group") != F.col("r.group")) & _sizes_allow(self.min_percent))
+            .select(F.col("l.group").alias("one"), F.col("r.group").alias("other"))
             .distinct()
         )
+        named = self.groups.select("group", "leader")
+        of_groups = met.join(named.alias("l"), F.col("one") == F.col("l.group")).join(
+            named.alias("r"), F.col("other") == F.col("r.group")
+        )
+        of_members = self.sets.join(self.groups.where("members > 1"), "group").where("node != leader")
+        pairs = of_groups.select(*_ordered_pair("l.leader", "r.leader")).unionByName(
+            of_members.select(*_ordered_pair("node", "leader"))
+        )
+        marked = self.sets.select("node", "size", "marks")
+        return (
+            pairs.distinct()
+            .join(marked.alias("l"), F.col("a") == F.col("l.node"))
+            .join(marked.alias("r"), F.col("b") == F.col("r.node"))
+            .where(_marks_allow(self.min_percent))
+            .select("a", "b")
+        )
 
     def open_pairs(self, labels: DataFrame) -> DataFrame:
         """All pairs of sets in different components that shingles, sizes and bitmaps leave possible."""
         members = self.sets.select("node", "group", "size", "marks").join(labels, "node", "left")
-        members = stored(members.withColumn("component", F.coalesce("component", "node")), "labelled-sets")
-        groups = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        lists = stored(self.lists.drop("leader").join(groups, "group"), "labelled-lists")
-        mixed = lists.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
-        lists = lists.join(mixed.select("shingle"), "shingle")
+        # A group of one set without links is a component of its own, named by the group.
+        own = F.col("group").cast("string").cast("binary")
+        joined = members.join(self.groups.where("members > 1").select("group"), "group", "left_semi")
+        joined = joined.unionByName(members.where("component IS NOT NULL")).select(
+            "group", F.coalesce("component", "node").alias("component")
+        )
+        labelled = joined.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        labelled = stored(labelled, "labelled-groups")
+        lists = self.lists.join(labelled, "group", "left").select(
+            "group", "shingle", "size", "position", F.coalesce("low", own).alias("low"), F.coalesce("high", own).alias("high")
+        )
         one_component = (F.col("l.low") == F.col("r.high")) & (F.col("l.high") == F.col("r.low"))
+        mixed = lists.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+        lists = stored(lists.join(mixed.where("least != most").select("shingle"), "shingle"), "mixed-lists")
         met = (
             lists.alias("l")
             .join(lists.alias("r"), "shingle")
@@ -213,7 +262,9 @@ class Corpus:
             .select(F.col("l.group").alias("one"), F.col("r.group").alias("other"))
             .distinct()
         )
-        within = groups.where("low != high").select(F.col("group").alias("one"), F.col("group").alias("other"))
+        within = labelled.where("low != high").select(F.col("group").alias("one"), F.col("group").alias("other"))
+        component = F.coalesce("component", "node").alias("component")
+        members = members.select("node", "group", "size", "marks", component)
         return (
             met.unionByName(within)
             .join(members.alias("l"), F.col("one") == F.col("l.group"))
@@ -259,12 +310,16 @@ class Corpus:
 def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``doc_id``, ``n_shingles``, ``component_id``.
 
+    Links need a similarity of ``min_percent`` percent, more than 50.
+
     ``component_id`` is the smallest id among all documents that links reach,
     the document itself included. Null and word-less texts have no shingles
     and stand alone. Rows that share an id are documents of their own; a
     component has a null id only if none of its documents has another. Only
     the two named columns are read. An empty table gives an empty result.
     """
+    if not 50 < min_percent <= 100:
+        raise ValueError("min_percent must be above 50 and at most 100")
     corpus = Corpus(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")), min_percent)
     links = corpus.links(corpus.leader_pairs())
     labels = connected_components(links)
