@@ -142,13 +142,9 @@ def current_trade_lines(
 VOLATILITY_COLUMNS = ["trade_date", "src_file", "source_order", "symbol", "daily_volatility"]
 
 
-def ingest_volatility(
-    raw: DataFrame, dates: DataFrame | None = None, latest: DataFrame | None = None
-) -> DataFrame:
-    """Current volatility lines: symbol kept exactly, NaN turned into NULL."""
-    scoped = restrict_to_dates(raw, VOLATILITY_NAME_DATE, dates, "trade_date")
+def _typed_volatility(df: DataFrame) -> DataFrame:
     m = F.col("applicable_daily_vol")
-    typed = scoped.select(
+    return df.select(
         "trade_date",
         "src_file",
         "landed_at",
@@ -157,6 +153,14 @@ def ingest_volatility(
         "symbol",
         F.when(F.isnan(m), F.lit(None).cast("double")).otherwise(m).alias("daily_volatility"),
     )
+
+
+def ingest_volatility(
+    raw: DataFrame, dates: DataFrame | None = None, latest: DataFrame | None = None
+) -> DataFrame:
+    """Current volatility lines: symbol kept exactly, NaN turned into NULL."""
+    scoped = restrict_to_dates(raw, VOLATILITY_NAME_DATE, dates, "trade_date")
+    typed = _typed_volatility(scoped)
     return keep_current(typed, scoped, latest).select(*VOLATILITY_COLUMNS)
 
 
@@ -200,16 +204,51 @@ def parse_ban_lines(
         scoped.where(~F.col("line").rlike(r"^\s*$")),
         scoped,
         latest,
-    ).select("ban_date", "src_file", "line_no", "line")
-    position = F.row_number().over(Window.partitionBy("src_file").orderBy("line_no"))
-    entries = lines.withColumn("_pos", position).where(F.col("_pos") > F.lit(1 + skip_rows))
+    ).select("ban_date", "src_file", "landed_at", "line_no", "line")
     return (
-        entries.select("ban_date", ban_symbol("line").alias("symbol"))
-        .where(F.col("symbol").isNotNull() & F.col("ban_date").isNotNull())
+        _ban_entries(lines, skip_rows)
+        .select("ban_date", "symbol")
+        .where(F.col("ban_date").isNotNull())
         .distinct()
     )
 
 
+def _ban_entries(lines: DataFrame, skip_rows: int) -> DataFrame:
+    """``lines`` past each file copy's title and first ``skip_rows`` entries, with their ``symbol``."""
+    position = F.row_number().over(Window.partitionBy("src_file", "landed_at").orderBy("line_no"))
+    entries = lines.withColumn("_pos", position).where(F.col("_pos") > F.lit(1 + skip_rows))
+    return entries.withColumn("symbol", ban_symbol("line")).where(F.col("symbol").isNotNull())
+
+
+# Feeds as earlier readers saw them ------------------------------------------
+#
+# ``versions`` names file copies: ``src_file``, ``landed_at`` and the reader's
+# key columns. A copy that several readers saw gives its lines to each of them.
+
+
+def trades_of_versions(raw: DataFrame, versions: DataFrame, where: Column | None = None) -> DataFrame:
+    """Typed trades lines of the file copies in ``versions``, with the readers' keys."""
+    typed = _typed_trades(raw.withColumn("trade_date", file_date("src_file", TRADES_NAME_DATE)))
+    typed = typed.where(F.col("contract_expiry").isNotNull())
+    if where is not None:
+        typed = typed.where(where)
+    return typed.join(versions, ["src_file", "landed_at"]).distinct()
+
+
+def volatility_of_versions(raw: DataFrame, versions: DataFrame) -> DataFrame:
+    """Typed volatility lines of the file copies in ``versions``, with the readers' keys."""
+    typed = _typed_volatility(raw.withColumn("trade_date", file_date("src_file", VOLATILITY_NAME_DATE)))
+    return typed.join(versions, ["src_file", "landed_at"]).distinct()
+
+
+def bans_of_versions(raw: DataFrame, versions: DataFrame, skip_rows: int = DEFAULT_BAN_SKIP_ROWS) -> DataFrame:
+    """Banned symbols in the file copies of ``versions``, with the readers' keys."""
+    copies = versions.select("src_file", "landed_at").distinct()
+    lines = raw.where(~F.col("line").rlike(r"^\s*$")).join(copies, ["src_file", "landed_at"], "left_semi").distinct()
+    entries = _ban_entries(lines, skip_rows).join(versions, ["src_file", "landed_at"])
+    return entries.select("symbol", *(c for c in versions.columns if c not in ("src_file", "landed_at"))).distinct()
+
+
 # Holidays -----------------------------------------------------------------
 
 

@@ -5,7 +5,16 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duck, tables
-from derivscreen.plans import audit_jobs, calendar_jobs, feed_jobs, history_jobs, report_jobs, screen
+from derivscreen.plans import (
+    audit_jobs,
+    calendar_jobs,
+    feed_jobs,
+    history_jobs,
+    market_jobs,
+    outcome_jobs,
+    report_jobs,
+    screen,
+)
 
 CASES = {
     "daily_screen": (screen.daily_screen, screen.DAILY_SCREEN_SQL),
@@ -26,7 +35,7 @@ CASES = {
     "dedup_keep_last": (feed_jobs.dedup_keep_last, feed_jobs.DEDUP_KEEP_LAST_SQL),
     "stage_counts": (screen.stage_counts, screen.STAGE_COUNTS_SQL),
 }
-for _module in (audit_jobs, calendar_jobs, history_jobs, report_jobs):
+for _module in (audit_jobs, calendar_jobs, history_jobs, market_jobs, outcome_jobs, report_jobs):
     for _const in dir(_module):
         if _const.endswith("_SQL") and not _const.startswith("_"):
             _name = _const[: -len("_SQL")].lower()
