@@ -11,24 +11,14 @@ Bands of several values each put documents into buckets. They are as long as
 they can be while a pair at exactly the threshold shares no bucket with a
 probability of about 1e-5 at most: thirty-six bands of eight values for 0.85,
 forty-eight of six for 0.8. Pairs that share a common passage (0.3) rarely meet.
-Documents with equal sets are folded into one representative first.
-
-Buckets are resolved without listing their pairs. Per round each bucket
-elects leaders, every member is compared with them on the full sets, and
-links merge components. A member pair that is already in one component
-needs no comparison, so a family of thousands of copies costs one comparison
-each. Buckets whose members still lie in several components go on with many
-times the leaders, until every pair has either been compared or joined. Where
-one component prevails in a bucket it provides the leaders, so that the few
-others are compared with some of it first and not all of it with them.
-The first round reads only a few bands: most near copies meet there already,
-and buckets of the other bands that lie in one component by then are settled
-without another look.
-Members with too many shingles that no other component has cannot reach the
-threshold with any of them and leave uncompared; so do documents that share no
-more than a common passage. Of the pairs that are left, most that fall short
-show it in small bitmaps of their shingles: each differing bit is at least one
-shingle that only one of the two has. Only the others are compared in full.
+Documents with equal sets are folded into one first.
+
+Components need no list of all links. First every member of a bucket is
+compared with one leader, over a few bands and then over all: a family of
+thousands of copies costs one comparison each and is one component by then.
+Buckets that still hold several components give all pairs between them, except
+those that bitmaps of their sets prove too different, and these are compared.
+So every pair that shares a bucket has been compared, ruled out or joined.
 """
 
 from __future__ import annotations
@@ -37,10 +27,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derivscreen.llm.graph import connected_components
+from derivscreen.llm.set_links import (
+    as_lists,
+    marks_allow,
+    ordered_pair,
+    parity_marks,
+    set_name,
+    similar_pairs,
+    with_smallest_ids,
+)
+from derivscreen.llm.stored import stored
 from derivscreen.llm.words import find_words, shingle_hashes, text_slices, word_hashes
 from derivscreen.sources.tables import read_table
 
@@ -49,20 +49,14 @@ MIN_PERCENT = 85
 PERMUTATIONS = 144
 # Probability with which a pair at the threshold may share no bucket.
 MAX_MISSED = 1.1e-5
-# Bands of the first round; the later ones read all bands.
+# Bands of the first look at the buckets; the later ones read all bands.
 FIRST_BANDS = 4
-# A component provides a bucket's leaders when it has at least this share of the members.
-PREVAILING_SHARE = 0.25
-# Shingles of a document marked in a bitmap of so many 64-bit numbers.
-MARK_NUMBERS = 8
-# From round to round a bucket gets so many times the leaders.
-LEADER_GROWTH = 64
 
 _random = np.random.default_rng(7)
 PERMUTATION_FACTORS = _random.integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 BAND_FACTORS = _random.integers(1, 2**63, 2 * PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
-SIGNATURE_SCHEMA = "id long, n_shingles long, set_high long, set_low long, bands array<long>"
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, node binary, marks array<long>, bands array<long>"
 
 
 def band_count(min_percent: int) -> int:
@@ -96,160 +90,67 @@ def _text_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(words, word_hashes(words, fold_case=True), SHINGLE_WORDS)
 
 
+def _distinct_sets(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    return [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def _signatures(n_bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = batch.column(0), 0
             for texts in text_slices(batch.column(1)):
                 shingles, bounds = _text_sets(texts)
-                n = len(texts)
-                sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
-                for t in range(n):
-                    if bounds[t] < bounds[t + 1]:
-                        distinct = np.unique(shingles[bounds[t] : bounds[t + 1]])
-                        sizes[t] = len(distinct)
-                        sums[0, t] = distinct.sum(dtype=np.uint64)
-                        sums[1, t] = (distinct * (distinct >> np.uint64(17))).sum(dtype=np.uint64)
+                sets = _distinct_sets(shingles, bounds)
+                sizes = np.array([len(s) for s in sets], np.int64)
                 full = np.flatnonzero(sizes)
-                keys = band_keys(min_max_signature(shingles, bounds[full]), n_bands) if len(full) else np.zeros((0, n_bands), np.uint64)
-                lengths = np.where(sizes > 0, n_bands, 0)
-                bands = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(keys.reshape(-1).view(np.int64))
-                )
+                keys = band_keys(min_max_signature(shingles, bounds[full]), n_bands).view(np.int64) if len(full) else []
+                bands = [np.zeros(0, np.int64)] * len(sets)
+                for t, row in zip(full, keys, strict=True):
+                    bands[t] = row
                 yield pa.RecordBatch.from_arrays(
-                    [ids[at : at + n], pa.array(sizes), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), bands],
-                    ["id", "n_shingles", "set_high", "set_low", "bands"],
+                    [
+                        ids[at : at + len(texts)],
+                        pa.array(sizes),
+                        pa.array([set_name(s) if len(s) else None for s in sets], pa.binary()),
+                        as_lists([parity_marks(s) for s in sets]),
+                        as_lists(bands),
+                    ],
+                    ["doc_id", "n_shingles", "node", "marks", "bands"],
                 )
-                at += n
+                at += len(texts)
 
     return sign
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, at = batch.column(0), 0
-        for texts in text_slices(batch.column(1)):
-            shingles, bounds = _text_sets(texts)
-            sets = [np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            marks = np.zeros((len(sets), 64 * MARK_NUMBERS), dtype=bool)
-            for t, shingle_set in enumerate(sets):
-                marks[t, shingle_set % marks.shape[1]] = True
-            marked = pa.array(np.packbits(marks, axis=1).reshape(-1).view(np.int64))
-            mark_offsets = pa.array(np.arange(len(sets) + 1) * MARK_NUMBERS, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids[at : at + len(texts)],
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets))),
-                    pa.ListArray.from_arrays(mark_offsets, marked),
-                ],
-                ["node", "shingles", "marks"],
-            )
-            at += len(texts)
-
-
-def verified_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` whose full shingle sets are at least ``min_percent`` percent similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    small, large = F.least(F.size("set_a"), F.size("set_b")), F.greatest(F.size("set_a"), F.size("set_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(100 * small >= min_percent * large)
-        .withColumn("shared", shared)
-        .where(100 * F.col("shared") >= min_percent * union)
-        .select("a", "b")
-    )
-
-
-def _candidates(unsettled: DataFrame, leaders: int) -> DataFrame:
-    """Members that may lead their bucket: those of its prevailing component, or all if none has more than ``leaders``."""
-    parts = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    prevailing = parts.groupBy("bucket").agg(
-        F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("top")
-    )
-    return (
-        unsettled.join(prevailing, "bucket")
-        .withColumn("prevails", (F.col("top.n") > leaders) & (F.col("top.n") >= PREVAILING_SHARE * F.col("total")))
-        .where(~F.col("prevails") | (F.col("component") == F.col("top.component")))
-        .drop("total", "top", "prevails")
-    )
-
-
-def _linkable(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Drop members that cannot be similar enough to another component's members in their bucket; add ``marks``.
-
-    Of a member's ``n`` shingles only those that an open member of another
-    component has can be shared; with a partner of at least the bucket's
-    smallest size this bounds the similarity from above.
-    """
-    held = (
-        sets.join(unsettled.select("node", "component").distinct(), "node")
-        .select("node", "component", F.explode("shingles").alias("shingle"))
-    )
-    in_one_component = (
-        held.groupBy("shingle")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low = high")
-        .select("shingle")
-    )
-    own = held.join(in_one_component, "shingle").groupBy("node").agg(F.count("*").alias("own"))
-    smallest = unsettled.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    common = F.col("size") - F.coalesce("own", F.lit(0))
-    union = F.col("size") + F.greatest("smallest", common) - common
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a bucket with the bucket's leader, unless both are in one component."""
+    leader = F.min(F.struct("node", "component")).alias("leader")
     return (
-        unsettled.join(own, "node", "left")
-        .join(smallest, "bucket")
-        .where(100 * common >= min_percent * union)
-        .join(sets.select("node", "marks"), "node")
-        .select("bucket", "node", "size", "component", "marks")
+        members.join(members.groupBy("bucket").agg(leader), "bucket")
+        .where(F.col("component") != F.col("leader.component"))
+        .select(*ordered_pair("node", "leader.node"))
+        .distinct()
     )
 
 
-def _leaders(unsettled: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to ``per_bucket`` members of every bucket as its leaders."""
-    salt = F.pmod(F.xxhash64("node"), F.lit(per_bucket)).alias("salt")
-    member = F.struct(*(name for name in unsettled.columns if name != "bucket"))
-    return _candidates(unsettled, per_bucket).groupBy("bucket", salt).agg(F.min_by(member, "node").alias("leader"))
-
-
-def _may_be_similar(min_percent: int) -> Column:
-    """False only for a member and a leader whose sizes and marks prove a similarity below ``min_percent``."""
-    sizes = F.col("size") + F.col("leader.size")
-    marked = sum(F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("leader.marks")[k])) for k in range(MARK_NUMBERS))
-    apart = F.greatest(marked, F.abs(F.col("size") - F.col("leader.size")))
-    return 100 * (sizes - apart) >= min_percent * (sizes + apart)
-
-
-def _pairs(unsettled: DataFrame, leaders: DataFrame, min_percent: int) -> DataFrame:
-    """Every member with its bucket's leaders from other components, without pairs whose marks rule them out."""
-    met = unsettled.join(leaders, "bucket").where(F.col("component") != F.col("leader.component"))
-    if "marks" in unsettled.columns:
-        met = met.where(_may_be_similar(min_percent))
-    return met.select(
-        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
-    ).distinct()
-
-
-def _with_components(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members with the components that all links so far make."""
+def _possible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs without those that sizes and bitmaps rule out."""
+    marked = sets.select("node", "size", "marks")
     return (
-        members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        pairs.join(marked.alias("l"), F.col("a") == F.col("l.node"))
+        .join(marked.alias("r"), F.col("b") == F.col("r.node"))
+        .where(marks_allow(min_percent))
+        .select("a", "b")
     )
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components."""
-    mixed = (
-        members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("bucket")
-    )
-    return members.join(mixed, "bucket")
+def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of buckets that hold several of the components in ``labels``."""
+    placed = members.select("bucket", "band", "node").join(labels, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = stored(parts.where("low != high").select("bucket"), "mixed-buckets")
+    return stored(placed.join(mixed, "bucket"), "open-members")
 
 
 def duplicate_components(
@@ -257,57 +158,41 @@ def duplicate_components(
 ) -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id`` (smallest id reachable over links).
 
-    Null and word-less texts have no shingles and are components of their own.
-    Ids are distinct integers. Only the two named columns are read, so other
-    columns may have any names. An empty table gives an empty result.
+    Links need a similarity of ``min_percent`` percent, more than 50. Null and
+    word-less texts have no shingles and are components of their own. Rows
+    that share an id are documents of their own; a component has a null id
+    only if none of its documents has another. Only the two named columns are
+    read, so other columns may have any names. An empty table gives an empty
+    result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = texts.mapInArrow(_signatures(band_count(min_percent)), SIGNATURE_SCHEMA).checkpoint()
-    filled = signed.where("n_shingles > 0")
-    nodes = filled.groupBy("set_high", "set_low").agg(F.min("id").alias("node")).checkpoint()
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = stored(texts.mapInArrow(_signatures(band_count(min_percent)), SIGNATURE_SCHEMA), "signatures")
+    described = [F.first(name).alias(name) for name in ("n_shingles", "marks", "bands")]
+    sets = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *described)
+    sets = stored(sets.withColumnRenamed("n_shingles", "size"), "distinct-sets")
 
-    members = signed.join(nodes.select(F.col("node").alias("id")), "id", "left_semi").select(
-        F.col("id").alias("node"), F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "bucket")
-    )
+    members = sets.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    unsettled = members.join(shared, "bucket").withColumn("component", F.col("node")).checkpoint()
-    in_buckets = unsettled.select(F.col("node").alias("id")).distinct()
-    sets = (
-        texts.join(in_buckets, "id", "left_semi")
-        .mapInArrow(_shingle_sets, "node long, shingles array<long>, marks array<long>")
-        .checkpoint()
-    )
-
-    first = unsettled.where(F.col("band") < FIRST_BANDS)
-    links = verified_links(_pairs(first, _leaders(first, 1), min_percent), sets, min_percent).checkpoint()
-    labels = connected_components(links)
-    unsettled = _mixed(_with_components(unsettled.drop("band"), labels)).checkpoint()
-
-    leaders_per_bucket = 1
-    while not unsettled.isEmpty():
-        leaders = _leaders(unsettled, leaders_per_bucket)
-        found = verified_links(_pairs(unsettled, leaders, min_percent), sets, min_percent).checkpoint()
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
-        compared = leaders.select("bucket", "leader.node")
-        left = unsettled.join(compared, ["bucket", "node"], "left_anti")
-        unsettled = _mixed(_with_components(left, labels)).checkpoint()
-        if leaders_per_bucket == 1:
-            unsettled = _mixed(_linkable(unsettled, sets, min_percent)).checkpoint()
-        leaders_per_bucket *= LEADER_GROWTH
-
-    found = nodes.join(labels, "node", "left")
-    component = F.coalesce("component", "node")
-    return (
-        signed.select("id", "n_shingles", "set_high", "set_low")
-        .join(found.select("set_high", "set_low", component.alias("component_id")), ["set_high", "set_low"], "left")
-        .select(
-            "id",
-            "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-        )
-    )
+    members = members.join(stored(shared, "shared-buckets"), "bucket").withColumn("component", F.col("node"))
+    members = stored(members, "bucket-members")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs, sets, texts, lambda some: _distinct_sets(*_text_sets(some)), min_percent)
+
+    found = links(_possible(_leader_pairs(members.where(F.col("band") < FIRST_BANDS)), sets, min_percent))
+    labels = connected_components(found)
+    members = _open_members(members, labels)
+    found = found.unionByName(links(_possible(_leader_pairs(members), sets, min_percent)))
+    labels = connected_components(found)
+    members = _open_members(members, labels)
+
+    marked = members.join(sets.select("node", "size", "marks"), "node")
+    apart = (F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component"))
+    pairs = marked.alias("l").join(marked.alias("r"), "bucket").where(apart & marks_allow(min_percent))
+    more = links(pairs.select(*ordered_pair("l.node", "r.node")).distinct())
+    if not more.isEmpty():
+        labels = connected_components(found.unionByName(more))
+    return with_smallest_ids(rows, sets, labels).withColumnRenamed("doc_id", "id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derivscreen.llm.graph import connected_components
+from derivscreen.llm.set_links import (
+    as_lists,
+    marks_allow,
+    number_sums,
+    ordered_pair,
+    parity_marks,
+    set_name,
+    similar_pairs,
+    with_smallest_ids,
+)
 from derivscreen.llm.stored import stored
 from derivscreen.llm.words import find_words, shingle_hashes, text_slices, word_hashes
 from derivscreen.sources.tables import read_table
@@ -42,11 +52,6 @@ MIN_PERCENT = 90
 CELL_BITS = 18
 # Steps of the order per doubling of a cell's count.
 STEPS_PER_DOUBLING = 6
-# A set's bitmap says for each bit whether an odd number of shingles falls on it. It has so many 64-bit numbers at
-# least, and doubles with the set, so that it holds half a bit a shingle or more.
-MARK_NUMBERS = 16
-SHINGLES_PER_NUMBER = 128
-
 SET_SCHEMA = "doc_id long, n_shingles long, node binary, group long, prefix array<long>, marks array<long>"
 
 
@@ -88,32 +93,9 @@ def _ordered_sets(texts: pa.Array, places: np.ndarray) -> list[np.ndarray]:
     return [np.unique(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values), pa.int64()))
-
-
-def _sums(ordered: np.ndarray) -> np.ndarray:
-    mixed = ordered.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    return np.array([mixed.sum(dtype=np.uint64), (mixed * (mixed >> np.uint64(17))).sum(dtype=np.uint64)])
-
-
-def _node(ordered: np.ndarray) -> bytes:
-    """A 128-bit name of a set."""
-    return _sums(ordered).tobytes()
-
-
 def _number(values: np.ndarray) -> int:
     """A 64-bit name of a group's prefix and size."""
-    return int(_sums(values).view(np.int64)[1])
-
-
-def _marks(ordered: np.ndarray) -> np.ndarray:
-    numbers = MARK_NUMBERS
-    while numbers * SHINGLES_PER_NUMBER < len(ordered):
-        numbers *= 2
-    return np.packbits(np.bincount(ordered % (64 * numbers), minlength=64 * numbers) % 2).view(np.int64)
+    return int(number_sums(values).view(np.int64)[1])
 
 
 def prefix_length(n_shingles: int, min_percent: int) -> int:
@@ -133,10 +115,10 @@ def _describe(places: np.ndarray, min_percent: int) -> Callable[[Iterator[pa.Rec
                     [
                         ids[at : at + len(texts)],
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_node(s) if len(s) else None for s in sets], pa.binary()),
+                        pa.array([set_name(s) if len(s) else None for s in sets], pa.binary()),
                         pa.array(groups, pa.int64()),
-                        _lists(prefixes),
-                        _lists([_marks(s) for s in sets]),
+                        as_lists(prefixes),
+                        as_lists([parity_marks(s) for s in sets]),
                     ],
                     ["doc_id", "n_shingles", "node", "group", "prefix", "marks"],
                 )
@@ -145,16 +127,8 @@ def _describe(places: np.ndarray, min_percent: int) -> Callable[[Iterator[pa.Rec
     return describe
 
 
-def _whole_sets(places: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                sets = [s for s in _ordered_sets(texts, places) if len(s)]
-                if sets:
-                    nodes = pa.array([_node(s) for s in sets], pa.binary())
-                    yield pa.RecordBatch.from_arrays([nodes, _lists(sets)], ["node", "shingles"])
-
-    return whole
+def _whole_sets(places: np.ndarray) -> Callable[[pa.Array], list[np.ndarray]]:
+    return lambda texts: _ordered_sets(texts, places)
 
 
 def _sizes_allow(min_percent: int) -> Column:
@@ -163,32 +137,6 @@ def _sizes_allow(min_percent: int) -> Column:
     return (100 + min_percent) * shared >= min_percent * (F.col("l.size") + F.col("r.size"))
 
 
-def _folded(marks: str, numbers: Column) -> Column:
-    """A bitmap of half the size, as the set would have it."""
-    halves = F.slice(marks, F.lit(1), numbers), F.slice(marks, numbers + 1, numbers)
-    return F.when(F.size(marks) > numbers, F.zip_with(*halves, lambda one, other: one.bitwiseXOR(other))).otherwise(F.col(marks))
-
-
-def _marks_allow(min_percent: int) -> Column:
-    """False only where sizes and bitmaps prove two sets too different: under a differing bit lies a shingle of only one.
-
-    The sizes must differ by less than a factor of two, so that one bitmap is twice as long as the other at most.
-    """
-    small, large = F.least("l.size", "r.size"), F.greatest("l.size", "r.size")
-    numbers = F.least(F.size("l.marks"), F.size("r.marks"))
-    bits = F.zip_with(
-        _folded("l.marks", numbers), _folded("r.marks", numbers), lambda one, other: F.bit_count(one.bitwiseXOR(other))
-    )
-    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    return F.when(
-        100 * small >= min_percent * large, 100 * (small + large - apart) >= min_percent * (small + large + apart)
-    ).otherwise(False)
-
-
-def _ordered_pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-
 class Corpus:
     """The texts to join, their distinct sets and the groups these form."""
 
@@ -206,7 +154,7 @@ class Corpus:
         place = F.posexplode("prefix").alias("position", "shingle")
         lists = groups.select("group", F.col("size").cast("int").alias("size"), place)
         shared = lists.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-        self.lists = stored(lists.join(shared, "shingle"), "shingle-lists")
+        self.lists = stored(lists.join(stored(shared, "shared-shingles"), "shingle"), "shingle-lists")
 
     def leader_pairs(self) -> DataFrame:
         """Every group with the leader of each of its shingles, every member with the leader of its group."""
@@ -226,15 +174,15 @@ class Corpus:
             named.alias("r"), F.col("other") == F.col("r.group")
         )
         of_members = self.sets.join(self.groups.where("members > 1"), "group").where("node != leader")
-        pairs = of_groups.select(*_ordered_pair("l.leader", "r.leader")).unionByName(
-            of_members.select(*_ordered_pair("node", "leader"))
+        pairs = of_groups.select(*ordered_pair("l.leader", "r.leader")).unionByName(
+            of_members.select(*ordered_pair("node", "leader"))
         )
         marked = self.sets.select("node", "size", "marks")
         return (
             pairs.distinct()
             .join(marked.alias("l"), F.col("a") == F.col("l.node"))
             .join(marked.alias("r"), F.col("b") == F.col("r.node"))
-            .where(_marks_allow(self.min_percent))
+            .where(marks_allow(self.min_percent))
             .select("a", "b")
         )
 
@@ -269,42 +217,14 @@ class Corpus:
             met.unionByName(within)
             .join(members.alias("l"), F.col("one") == F.col("l.group"))
             .join(members.alias("r"), F.col("other") == F.col("r.group"))
-            .where((F.col("l.component") != F.col("r.component")) & _marks_allow(self.min_percent))
-            .select(*_ordered_pair("l.node", "r.node"))
+            .where((F.col("l.component") != F.col("r.component")) & marks_allow(self.min_percent))
+            .select(*ordered_pair("l.node", "r.node"))
             .distinct()
         )
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those pairs ``(a, b)`` whose whole sets are similar enough."""
-        pairs = stored(pairs, "candidate-pairs")
-        involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        named = stored(self.sets.select("node", "doc_id").join(involved, "node"), "involved-sets")
-        ids = named.select(F.col("doc_id").alias("id")).distinct()
-        # Other rows may share such an id, hence the second look at the sets themselves.
-        texts = self.texts.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-        sets = texts.mapInArrow(_whole_sets(self.places), "node binary, shingles array<long>")
-        sets = stored(sets.join(named.select("node"), "node", "left_semi").dropDuplicates(["node"]), "whole-sets")
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - F.col("shared")
-        found = (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .withColumn("shared", shared)
-            .where(100 * F.col("shared") >= self.min_percent * union)
-        )
-        return stored(found.select("a", "b"), "links")
-
-    def with_components(self, labels: DataFrame) -> DataFrame:
-        """Every row with the smallest id of its component."""
-        sets = self.sets.select("node", "doc_id").join(labels, "node", "left")
-        sets = sets.withColumn("component", F.coalesce("component", "node"))
-        smallest = sets.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-        named = sets.join(smallest, "component").select("node", "smallest")
-        return (
-            self.rows.select("doc_id", "n_shingles", "node")
-            .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.isnull("node"), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
-        )
+        return similar_pairs(pairs, self.sets, self.texts, _whole_sets(self.places), self.min_percent)
 
 
 def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -326,7 +246,7 @@ def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFra
     more = corpus.links(corpus.open_pairs(labels))
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
-    return corpus.with_components(labels)
+    return with_smallest_ids(corpus.rows, corpus.sets, labels)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
