@@ -4,11 +4,12 @@ Toxic documents go, one document of each group of near duplicates stays,
 documents that contain benchmark items go, sources are mixed to their target
 weights, and the result is laid out in shards that each hold the mixture.
 Every stage reads what the one before it wrote, so a run that is stopped can
-go on from its last finished stage.
+go on from its last finished stage. The result has every column of the
+documents, with the shard and slot of each training row.
 
 Document ids may be null or stand in several rows: each row counts as a
-document of its own. The stages tell rows apart by a number in ``_row``,
-which is written with them until the mixture repeats rows.
+document of its own. Stages tell rows apart by numbers of their own, in a
+column that no input column can clash with.
 """
 
 from __future__ import annotations
@@ -24,16 +25,16 @@ from derivscreen.sources.tables import read_table
 BROADCAST_ROWS = 2_000_000
 # Training data keeps one of the documents that are similar to this many percent.
 NEAR_DUPLICATE_PERCENT = 80
-ROW = "_row"
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Rows with their numbers; where they have none yet, they are written with new ones, so that every read sees the same."""
-    if ROW in docs.columns:
-        return docs
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """Rows with a number each, written so that every read sees the same, and the name of that column."""
+    row = "row_number"
+    while row.lower() in (name.lower() for name in docs.columns):
+        row += "_"
     path = run_folder(spark, "numbered-rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
 
 
 def _by_row(table: DataFrame) -> DataFrame:
@@ -44,41 +45,45 @@ def _by_row(table: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts; it learns from the labels of those that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~toxicity.is_held_out("doc_id"))
-    accepted = toxicity.without_toxic(docs, toxicity.train(docs, labels))
-    return accepted.withColumn(ROW, F.monotonically_increasing_id())
+    return toxicity.without_toxic(docs, toxicity.train(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of every group of near duplicates: that with the smallest id, one without an id only if none has any."""
-    docs = _numbered(spark, docs)
-    parts = near_duplicates.duplicate_components(docs, ROW, min_percent=NEAR_DUPLICATE_PERCENT)
-    parts = parts.select(F.col("id").alias(ROW), "component_id").checkpoint()
-    by_id = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
-    kept = parts.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(by_id).alias("first"))
-    copies = parts.join(kept.select(F.col("first")[ROW].alias(ROW)), ROW, "left_anti").select(ROW)
-    return docs.join(_by_row(copies), ROW, "left_anti").select(docs.columns)
+    numbered, row = _numbered(spark, docs)
+    parts = near_duplicates.duplicate_components(numbered, row, min_percent=NEAR_DUPLICATE_PERCENT)
+    parts = parts.select(F.col("id").alias(row), F.col("component_id").alias("_component")).checkpoint()
+    by_id = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    kept = parts.join(numbered.select(row, "doc_id"), row).groupBy("_component").agg(F.min(by_id).alias("first"))
+    copies = parts.join(kept.select(F.col("first.row").alias(row)), row, "left_anti").select(row)
+    return numbered.join(_by_row(copies), row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    docs = _numbered(spark, docs)
-    texts = docs.select(F.col(ROW).alias("doc_id"), "text")
+    numbered, row = _numbered(spark, docs)
+    texts = numbered.select(F.col(row).alias("doc_id"), "text")
     found = decontamination.benchmark_matches(texts, read_table(spark, tables_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias(ROW)).distinct()
-    return docs.join(_by_row(found), ROW, "left_anti").select(docs.columns)
+    found = found.select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(_by_row(found), row, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mixture takes it."""
-    docs = _numbered(spark, docs)
-    copies = mixture.mix_sources(docs, row_col=ROW).where("copies > 0").select(ROW, "copies")
-    repeated = docs.join(_by_row(copies), ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns).drop(ROW)
+    numbered, row = _numbered(spark, docs)
+    copies = mixture.mix_sources(numbered, row_col=row).where("copies > 0")
+    times = F.array_repeat(F.lit(0), F.col("copies")).alias("_times")
+    repeated = numbered.join(_by_row(copies.select(row, times)), row)
+    return repeated.select(*docs.columns, F.explode("_times").alias("_time")).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shard and slot of every row."""
-    return shards.interleaved_shards(docs)
+    """Every row with its ``shard`` and ``slot``; copies of a document are spread like different ones."""
+    numbered, row = _numbered(spark, docs)
+    rows = numbered.select(F.col(row).alias("doc_id"), "source", "text")
+    placed = shards.interleaved_shards(rows).select(F.col("doc_id").alias(row), "size", "text_crc32", "shard", "slot")
+    own = [name for name in docs.columns if name.lower() not in ("size", "text_crc32", "shard", "slot")]
+    return numbered.select(row, *own).join(_by_row(placed), row).drop(row)
 
 
 STAGES = [
@@ -91,7 +96,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the shard and slot of every training row."""
+    """Apply all stages to the documents table; returns every training row with its shard and slot."""
     folder = run_folder(spark, "corpus-pipeline")
     docs = read_table(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
