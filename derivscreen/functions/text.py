@@ -33,17 +33,16 @@ def ban_symbol(line: Column | str) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Translation strings mapping accented Latin letters to their base letter.
+    """Translation strings mapping accented letters of all scripts to their base letter.
 
-    Built by rule from Unicode decompositions over Latin-1 Supplement and
-    Latin Extended-A/B, so it stays in step with the Unicode database.
+    Built by rule from the Unicode decompositions: a letter followed by
+    nothing but marks. Hangul syllables decompose into letters instead.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if base and base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
+    for cp in range(0x00C0, 0x10000):
+        base, *marks = unicodedata.normalize("NFD", chr(cp))
+        if marks and all(unicodedata.category(mark) == "Mn" for mark in marks):
+            src.append(chr(cp))
             dst.append(base)
     return "".join(src), "".join(dst)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from derivscreen.functions.text import fold_symbol
 from derivscreen.operators import history as h
 from derivscreen.sources.history import ResultTable
 
@@ -73,3 +74,11 @@ def test_jdbc_merge_statement_updates_every_supplied_column():
     assert sql.startswith("INSERT INTO fo_results (symbol, request_date, trade_volume) SELECT")
     assert "ON DUPLICATE KEY UPDATE symbol = VALUES(symbol), request_date = VALUES(request_date)" in sql
     assert "created_at" not in sql
+
+
+def test_symbols_that_differ_in_accents_or_case_have_one_key(spark):
+    same = [("TE", "Ế", "e"), ("A", "ά", "Α"), ("I", "й", "И"), ("C", "Ç", "ç"), ("O", "ố", "O")]
+    rows = spark.createDataFrame(same, "name string, one string, other string")
+    assert rows.where(fold_symbol("one") != fold_symbol("other")).isEmpty()
+    apart = spark.createDataFrame([("ß", "s"), ("한", "하"), ("α", "a"), ("Ł", "K")], "one string, other string")
+    assert apart.where(fold_symbol("one") == fold_symbol("other")).isEmpty()
