@@ -1,10 +1,13 @@
 """Main text of web pages, with templates learnt per host.
 
 Pages of one host share a template. Their element trees are laid over each
-other: a slot is a text at a path of elements from the root, and a slot that
-most pages of the host have is template, while text that varies is content.
-All pages of a host count, with all their elements. Template text is dropped,
-inside what a page marks as its article too, unless nothing of the article
+other: a slot is a text at a path of tags from the root, and a slot that
+most articles of the host have is template, while text that varies is content.
+All pages of a host count, with all their elements. Versions of one article
+share its text without that text being template, so pages whose article has
+the same title, its first heading, count once; without a title, those with the
+same longest block of text do. Template text is dropped, inside what a page
+marks as its article too, but for the title and unless nothing of the article
 would be left. On pages without an article, so are the parts that their tags
 or names mark as menus, headers, footers, notices, adverts, forms or reader
 comments.
@@ -13,8 +16,10 @@ comments.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import html as markup
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,12 +29,12 @@ from pyspark.sql import functions as F
 
 from derivscreen.sources.tables import read_table
 
-# Text is template when it stays the same in at least this many different pages of the host, and in most of them.
-MIN_TEMPLATE_PAGES = 3
+# Text is template when it stands in at least this many different articles of the host, and in most of them.
+MIN_TEMPLATE_ARTICLES = 3
 
 # Templates up to this size are sent to every task, so that pages stay where they are.
 BROADCAST_BYTES = 32 << 20
-# Stands in the slots of every page, so that its count is the number of pages.
+# Stands in the slots of every page, so that its count is the number of articles.
 PAGE_SLOT = 0
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,18 +64,40 @@ MARKED = frozenset(
     "form header masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo "
     "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Beside such words a marked one tells what a page has or how it is laid out, as in "has-sidebar" or "comment-open".
+STATES = frozenset(
+    "allowed closed count disabled enabled free has hidden hide is layout no not off on open show with without".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The header of these holds the title of the text.
+TEXTS = frozenset("article content entry post story".split())
+# Quotes count only around a whole value, so that a stray one does not hide the end of its tag.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.DOTALL
 )
+# For the rest of a page on which a quoted value has swallowed the last tag end.
+_PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?][^>]*>", re.DOTALL)
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def is_marked(names: str, tag: str, in_article: bool) -> bool:
+    """Whether an element's class, id or role names it as no part of the text; each name is judged as a whole."""
+    for name in names.split():
+        words = {word.lower() for word in _WORDS.findall(name)}
+        marks = words & MARKED
+        if marks == {"header"} and (in_article or words & TEXTS):
+            continue
+        if marks and not words & STATES and (tag not in ("article", "main") or len(words) == 1):
+            return True
+    return False
+
+
 @dataclass
 class Element:
     """An element with its own text blocks and child elements, in page order."""
 
-    name: str
     tag: str
     dropped: bool = False
     article: bool = False
@@ -79,8 +106,9 @@ class Element:
 
 def parse(page: str) -> Element:
     """Element tree of a page; omitted end tags are put in, unmatched ones ignored. Inline markup joins its block."""
-    root = Element("", "")
+    root = Element("")
     stack, text = [root], []
+    open_tags: Counter[str] = Counter()
 
     def close_block() -> None:
         if text:
@@ -89,9 +117,25 @@ def parse(page: str) -> Element:
                 stack[-1].children.append(joined)
             text.clear()
 
-    at, end = 0, len(page)
+    def leave() -> str:
+        tag = stack.pop().tag
+        open_tags[tag] -= 1
+        return tag
+
+    at, end, tags = 0, len(page), _TAG
+    last_tag_end = page.rfind(">")
     while at < end:
-        found = _TAG.search(page, at)
+        start = _TAG_START.search(page, at)
+        found = None
+        if start and (start.start() < last_tag_end or page.startswith("<!--", start.start())):
+            found = tags.match(page, start.start())
+            if found is None and tags is _TAG:
+                tags = _PLAIN_TAG
+                found = tags.match(page, start.start())
+            if found is None:  # such as "</3": text
+                text.append(page[at : start.end()])
+                at = start.end()
+                continue
         if found is None:
             text.append(page[at:])
             break
@@ -107,30 +151,28 @@ def parse(page: str) -> Element:
             continue
         close_block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            while open_tags[tag] and leave() != tag:
+                pass
             continue
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = stop.end() if stop else end
             continue
         if tag in BLOCK and stack[-1].tag == "p":
-            stack.pop()
-        if stack[-1].tag in CLOSES.get(tag, ()):
-            while stack[-1].tag in CLOSES[tag]:
-                stack.pop()
+            leave()
+        while stack[-1].tag in CLOSES.get(tag, ()):
+            leave()
         names = " ".join(next(filter(None, group), "") for group in _NAMES.findall(attributes))
         article = tag in ("article", "main") or "main" in names.split()
-        marked = any(word.lower() in MARKED for word in _WORDS.findall(names)) and tag not in ("html", "body")
         # An article may have a header of its own, with its title.
         parent = stack[-1]
+        marked = tag not in ("html", "body") and is_marked(names, tag, parent.article)
         dropped = parent.dropped or marked or (tag in DROPPED and not (tag == "header" and parent.article))
-        element = Element(f"{tag}.{names}", tag, dropped, (parent.article or article) and not dropped)
+        element = Element(tag, dropped, (parent.article or article) and not dropped)
         parent.children.append(element)
         if tag not in VOID:
             stack.append(element)
+            open_tags[tag] += 1
     close_block()
     return root
 
@@ -145,7 +187,7 @@ def blocks(page: str) -> Iterator[tuple[str, Element, int]]:
     while stack:
         node, parent, path = stack.pop()
         if isinstance(node, Element):
-            path = _digest(path, node.name)
+            path = _digest(path, f"<{node.tag}")
             yield "", node, PAGE_SLOT
             stack += [(child, node, path) for child in reversed(node.children)]
         else:
@@ -162,13 +204,15 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         return ""
     articles: list[tuple[str, bool]] = []
     others: list[str] = []
-    has_article = False
+    has_article = has_title = False
     for text, element, slot in blocks(page):
         has_article |= element.article
         if not text:
             continue
         if element.article:
-            articles.append((text, slot in template))
+            is_title = element.tag in HEADINGS and not has_title
+            has_title |= is_title
+            articles.append((text, slot in template and not is_title))
         elif not element.dropped and slot not in template:
             others.append(text)
     if has_article:
@@ -176,34 +220,61 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(others)
 
 
-def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def page_slots(page: str) -> tuple[list[int], int, int, int]:
+    """Slots of a page, then hash and slot of the text that its article is known by, and the hash of another.
+
+    These are the article's title, or else its two longest texts; those of the
+    whole page without dropped parts if no article is marked.
+    """
+    slots, articles, others, title = {PAGE_SLOT}, {}, {}, ""
+    for text, element, slot in blocks(page):
+        if text:
+            slots.add(slot)
+            if element.article:
+                articles[text] = slot
+                if element.tag in HEADINGS:
+                    title = title or text
+            elif not element.dropped:
+                others[text] = slot
+    texts = articles or others
+    known_by = [title, title] if title else heapq.nlargest(2, texts, key=lambda text: (len(text), text)) + ["", ""]
+    first, second = (int.from_bytes(_digest(b"", text), "big", signed=True) for text in known_by[:2])
+    return list(slots), first, texts.get(known_by[0], PAGE_SLOT), second
+
+
+def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
-        slots = [[PAGE_SLOT, *({slot for _, _, slot in blocks(page)} - {PAGE_SLOT})] for page in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(slots, pa.list_(pa.int64()))], ["host", "page", "slots"]
-        )
+        columns = zip(*map(page_slots, batch.column(1).to_pylist()), strict=True) if batch.num_rows else [[]] * 4
+        arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["host", "slots", "first", "first_slot", "second"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)`` of the hosts that have one, from ``pages(host, html)``; equal pages count once."""
-    different = (
-        pages.where("html is not null")
-        .select("host", F.xxhash64("html").alias("page"), "html")
-        .mapInArrow(_page_slots, "host string, page long, slots array<long>")
-        .dropDuplicates(["host", "page"])
+    """``(host, template)`` of the hosts that have one, from ``pages(host, html)``.
+
+    A slot is counted once for each article it stands in. Without a title, an
+    article is known by its longest text, or by the second longest where the
+    slot is that text.
+    """
+    slots = pages.where("html is not null").select("host", "html").mapInArrow(
+        _slot_rows, "host string, slots array<long>, first long, first_slot long, second long"
     )
+    article = F.when((F.col("slot") == F.col("first_slot")) & (F.col("slot") != PAGE_SLOT), F.col("second"))
     counts = (
-        different.select("host", F.explode("slots").alias("slot"))
+        slots.select("host", "first", "first_slot", "second", F.explode("slots").alias("slot"))
+        .select("host", "slot", article.otherwise(F.col("first")).alias("article"))
+        .distinct()
         .groupBy("host", "slot")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= MIN_TEMPLATE_PAGES)
+        .where((F.col("n") >= MIN_TEMPLATE_ARTICLES) | (F.col("slot") == PAGE_SLOT))
         .checkpoint()
     )
-    n_pages = counts.where(F.col("slot") == PAGE_SLOT).select("host", F.col("n").alias("n_pages"))
+    n_articles = counts.where(F.col("slot") == PAGE_SLOT).select("host", F.col("n").alias("n_articles"))
     return (
         counts.where(F.col("slot") != PAGE_SLOT)
-        .join(n_pages, "host")
-        .where("2 * n > n_pages")
+        .join(n_articles, "host")
+        .where("2 * n > n_articles")
         .groupBy("host")
         .agg(F.collect_list("slot").alias("template"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -238,6 +239,40 @@ def test_page_text_drops_constant_text_inside_articles(spark):
     assert host_texts(spark, [f"<p>{i}</p><article>Same</article>" for i in range(4)]) == ["Same"] * 4
 
 
+def test_page_text_keeps_what_versions_of_an_article_share(spark):
+    pages = [f"<article><h1>Title</h1><p>One long paragraph</p><p>Updated {i}</p></article>" for i in range(3)]
+    assert host_texts(spark, pages) == [f"Title\nOne long paragraph\nUpdated {i}" for i in range(3)]
+
+
+def test_page_text_finds_notices_below_elements_with_ids_of_their_own(spark):
+    pages = [f"<div id=post-{i}><p>Story number {i}</p><p>Site news</p></div>" for i in range(4)]
+    assert host_texts(spark, pages) == [f"Story number {i}" for i in range(4)]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="content has-sidebar">Text</div>', "Text"),
+        ('<article class="post comment-open">Text</article>', "Text"),
+        ('<article><div class="entry-header"><h1>Title</h1></div>Text</article>', "Title\nText"),
+        ('<p>Go <a href=foo">there</a> now', "Go there now"),
+        ('<p title="a > b">Text</p>', "Text"),
+        ("<p>1 < 2 </3 <b", "1 < 2 </3 <b"),
+        ('<p>Text</p><div class="post-comments">Reader</div><article class=comment>Reader</article>', "Text"),
+    ],
+)
+def test_page_text_judges_names_and_tags_as_a_whole(page, text):
+    assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<a ", "<div>", "<div></p>", '<a b="', "<!", "</", "<p a='>"])
+def test_page_text_takes_linear_time_on_broken_markup(page):
+    start = time.process_time()
+    page_text.main_text(page * 100_000)
+    page_text.main_text("<div>" * 50_000 + page * 50_000 + ">")
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("n_paragraphs", [1, 70, 2500])
 def test_page_text_finds_the_template_of_three_pages_of_any_length(spark, n_paragraphs):
     stories = ["\n".join(f"Story {i} {k}" for k in range(n_paragraphs)) for i in range(3)]
