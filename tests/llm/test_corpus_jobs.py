@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 import time
 from collections import Counter
@@ -114,11 +115,50 @@ def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
         None,
         "",
         "b0",
+        "what is too short",
+        " Too\nshort ",
     ]
-    benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
+    items = [(7, item), (8, "too short"), (9, None), (10, " "), (11, "TOO SHORT")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.word_start) for r in found if r.similarity == 1} == {(0, 7, 300), (1, 7, 0)}
-    assert {r.doc_id for r in found} <= {0, 1, 2}
+    assert {(r.doc_id, r.item_id, r.word_start) for r in found if r.similarity == 1} == {
+        (0, 7, 300),
+        (1, 7, 0),
+        (9, 8, 0),
+        (9, 11, 0),
+    }
+    assert {r.doc_id for r in found} == {0, 1, 9}
+
+
+def test_edited_benchmark_passages_are_found_as_by_brute_force(spark):
+    rng = random.Random(5)
+    items = [[f"i{rng.randrange(400)}" for _ in range(rng.randrange(12, 70))] for _ in range(40)]
+    texts = []
+    for k in range(400):
+        words = items[k % 40].copy()
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [f"x{rng.randrange(99)}"] * rng.randrange(2)
+        before, after = (numbered(rng.randrange(9999), rng.randrange(30)).split() for _ in range(2))
+        texts.append(before + words + after)
+
+    def shingles(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    expected = set()
+    for doc, words in enumerate(texts):
+        for item, wanted in enumerate(items):
+            a, length = shingles(wanted), len(wanted)
+            for start in range(max(len(words) - length, 0) + 1):
+                shared = (a & (b := shingles(words[start : start + length]))).total()
+                if shared and shared >= 0.8 * (a.total() + b.total() - shared):
+                    expected.add((doc, item))
+                    break
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    rows = decontamination.benchmark_matches(documents(spark, list(map(" ".join, texts))), benchmark).collect()
+    found = {(row.doc_id, row.item_id) for row in rows}
+    assert len(expected) > 100 and found <= expected
+    assert len(found) >= 0.98 * len(expected)
 
 
 def test_shards_hold_equal_rows_and_the_mixture(spark):
