@@ -120,8 +120,8 @@ def year_partition(request_date: Column) -> Column:
     return expr.otherwise(LAST_PARTITION)
 
 
-def conform(batch: DataFrame) -> DataFrame:
-    """Screen rows renamed, typed and ordered as the relational result table.
+def conform(batch: DataFrame, *others: str) -> DataFrame:
+    """Screen rows renamed, typed and ordered as the relational result table, then ``others`` as they are.
 
     ``processed_timestamp`` becomes midnight of the processed date,
     ``daily_volatility`` is rounded half up to four decimals and
@@ -133,7 +133,7 @@ def conform(batch: DataFrame) -> DataFrame:
         if name == "daily_volatility":
             c = F.round(c, 4)
         out.append(c.cast(kind).alias(name))
-    return batch.select(*out)
+    return batch.select(*out, *others)
 
 
 def unstorable_volatility(volatility: Column) -> Column:

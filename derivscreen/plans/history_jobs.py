@@ -403,3 +403,47 @@ def upsert_result_table(spark: SparkSession, tables_dir: str, table_root: str |
 
 
 UPSERT_RESULT_TABLE_SQL = CONFORM_RESULT_SQL
+
+
+def result_table_as_of(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Load every request's screen into the result table in the order requested; returns all versions of its rows.
+
+    ``from_load`` and ``to_load`` are the requests that wrote and replaced a
+    version, so the table as any request left it can be read. A date is screened
+    once, however many requests it has; each request stamps its own run date.
+    """
+    from derivscreen.functions.dates import next_expiry
+    from derivscreen.session import run_folder
+    from derivscreen.sources.loads import ResultLoads
+
+    inputs = ScreenInputs.load(spark, tables_dir)
+    requests = inputs.requests.select(
+        "request_date", "run_date", F.col("request_id").alias("load"), F.col("requested_at").cast("timestamp").alias("loaded_at")
+    )
+    run = DailyScreen(spark, inputs, fold_symbols=True)
+    stamped = (
+        run.result.join(requests, "request_date")
+        .withColumns({"expiry_date": next_expiry("run_date"), "processed_timestamp": F.col("run_date")})
+    )
+    table = ResultLoads(spark, table_root or run_folder(spark, "result_loads"))
+    table.add(requests, h.conform(stamped, "load", "loaded_at"))
+    run.release()
+    return table.versions()
+
+
+RESULT_TABLE_AS_OF_SQL = f"""
+WITH batches AS (
+  SELECT c.* REPLACE ({q.next_expiry("r.run_date")} AS expiry_date, CAST(r.run_date AS TIMESTAMP) AS processed_timestamp),
+         r.request_id AS from_load, r.requested_at
+  FROM ({CONFORM_RESULT_SQL}) c JOIN screen_requests r ON r.request_date = c.request_date
+),
+changed AS (
+  SELECT *, row(symbol, expiry_date, processed_timestamp, daily_volatility, trade_volume, percentile_volume,
+                percentile_volatility, average_percentile, average_percentile_desc) AS version
+  FROM batches
+  WINDOW w AS (PARTITION BY request_date, lower(strip_accents(symbol)) ORDER BY requested_at, from_load)
+  QUALIFY row_number() OVER w = 1 OR version IS DISTINCT FROM lag(version) OVER w
+)
+SELECT * EXCLUDE (requested_at, version),
+       lead(from_load) OVER (PARTITION BY request_date, lower(strip_accents(symbol)) ORDER BY requested_at, from_load) AS to_load
+FROM changed"""

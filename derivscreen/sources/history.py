@@ -8,7 +8,7 @@ sorted by request date and symbol. Other months' files are not touched.
 
 ``ResultTable`` is the relational form: typed columns, unique on
 ``(symbol, request_date)`` with symbols compared ignoring case and accents,
-stored by month, keeping each row's first ``created_at``.
+stored by year and month, keeping each row's first ``created_at``.
 """
 
 from __future__ import annotations
@@ -117,6 +117,8 @@ def _schema_fields() -> list[tuple[str, str]]:
 
 TABLE_SCHEMA = ", ".join(f"{c} {t}" for c, t in h.TABLE_COLUMNS) + ", created_at timestamp, partition_name string"
 LOADS_SCHEMA = "load bigint, version string, months array<string>"
+# Folder levels of the table: a load, the yearly partition of its request dates and their month.
+TABLE_FOLDERS = ["version", "partition_name", "month"]
 
 
 class ResultTable:
@@ -135,7 +137,7 @@ class ResultTable:
     def create_if_absent(self) -> None:
         """Create the empty table (schema fixed up front) unless it exists."""
         rows = self.spark.createDataFrame([], self._stored_schema)
-        rows.write.mode("ignore").partitionBy("version", "month").parquet(f"{self.root}/rows")
+        rows.write.mode("ignore").partitionBy(*TABLE_FOLDERS).parquet(f"{self.root}/rows")
         self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("ignore").parquet(f"{self.root}/loads")
 
     def _loads(self) -> DataFrame:
@@ -183,7 +185,7 @@ class ResultTable:
             merged.withColumns({"version": F.lit(version), "month": year_month("request_date")})
             .repartitionByRange("month", "request_date", "symbol")
             .write.mode("append")
-            .partitionBy("version", "month")
+            .partitionBy(*TABLE_FOLDERS)
             .parquet(f"{self.root}/rows")
         )
         load = (self._loads().agg(F.max("load")).first()[0] or 0) + 1

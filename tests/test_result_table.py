@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from derivscreen.functions.text import fold_symbol
 from derivscreen.operators import history as h
-from derivscreen.sources.history import ResultTable
+from derivscreen.sources.history import TABLE_FOLDERS, ResultTable
 
 SCHEMA = (
     "symbol string, trade_volume bigint, daily_volatility double, percentile_volume int, "
@@ -43,6 +43,14 @@ def test_upsert_replaces_matching_keys_and_keeps_created_at(spark, tmp_path):
     assert after[("BBB", D1)].created_at == before[("BBB", D1)]
 
 
+def test_rows_lie_in_folders_by_year_of_request_date(spark, tmp_path):
+    table = ResultTable(spark, str(tmp_path / "table"))
+    days = [dt.date(2024, 12, 31), dt.date(2025, 1, 1), dt.date(2027, 1, 1)]
+    table.upsert(rows(spark, [("AAA", 9000, 0.04, 20, 50, 35, "Low", EXP, RUN, day) for day in days]))
+    folders = {path.parent.name + "/" + path.name for path in (tmp_path / "table" / "rows").glob("version=*/*/month=*")}
+    assert folders == {"partition_name=p_2024/month=202412", "partition_name=p_2025/month=202501", "partition_name=p_max/month=202701"}
+
+
 def test_empty_batch_changes_nothing(spark, tmp_path):
     table = ResultTable(spark, str(tmp_path / "table"))
     table.upsert(rows(spark, [("AAA", 9000, 0.04, 20, 50, 35, "Low", EXP, RUN, D1)]))
@@ -57,7 +65,7 @@ def test_unfinished_load_and_colliding_batch_leave_the_table_unchanged(spark, tm
     first = table.read().collect()
     # A load that stopped after its rows and before its entry in the list of loads.
     stored = table.read().withColumns({"version": F.lit("stopped"), "month": F.lit("202504")})
-    stored.write.mode("append").partitionBy("version", "month").parquet(f"{table.root}/rows")
+    stored.write.mode("append").partitionBy(*TABLE_FOLDERS).parquet(f"{table.root}/rows")
     assert table.read().collect() == first
     with pytest.raises(ValueError, match="share the key"):
         table.upsert(rows(spark, [
