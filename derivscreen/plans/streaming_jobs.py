@@ -21,6 +21,7 @@ from derivscreen.sources import feeds
 from derivscreen.sources.tables import read_table, table_path
 from derivscreen.streaming.archive import CopyArchive, archived_trades, run_archive
 from derivscreen.streaming.landings import run_landing_status
+from derivscreen.streaming.missing_feeds import MissingFeedAlerts
 from derivscreen.streaming.screen import FEED_TABLES, SCREEN_COLUMNS, StreamingScreen
 
 
@@ -41,6 +42,15 @@ def streaming_feed_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def streaming_missing_feed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed files that had not landed by their deadline, raised while download attempts arrive."""
+    folder = run_folder(spark, "streaming_missing_feed_alerts")
+    schema = read_table(spark, tables_dir, "feed_landings").schema
+    holidays = feeds.holiday_dates(read_table(spark, tables_dir, "market_holidays"))
+    alerts = MissingFeedAlerts(spark, f"{folder}/alerts", schema, holidays)
+    return alerts.run(stream_source(tables_dir, "feed_landings"), f"{folder}/checkpoint")
+
+
 def streaming_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive landed trades files as they arrive, keeping each file's latest copy; returns the archive."""
     folder = run_folder(spark, "streaming_raw_archive")
@@ -72,6 +82,26 @@ SELECT feed, file_date, count(*) AS attempts, bool_or(http_status = 200) AS land
        arg_max(http_status, (landed_at, landing_id)) AS last_status
 FROM feed_landings GROUP BY feed, file_date"""
 
+STREAMING_MISSING_FEED_ALERTS_SQL = (
+    "WITH "
+    + q.HOLIDAYS
+    + q.open_days("SELECT min(file_date) FROM feed_landings", "SELECT max(landed_at) FROM feed_landings")
+    + """,
+due AS (
+  SELECT f.feed, o.d AS file_date, CAST(o.d AS TIMESTAMP) + INTERVAL 1 DAY * (f.feed <> 'bans')::INT AS deadline
+  FROM (SELECT feed, min(file_date) AS first FROM feed_landings
+        WHERE feed IN ('trades', 'volatility', 'bans') GROUP BY feed) f
+  JOIN open_days o ON o.d >= f.first
+)
+SELECT d.feed, d.file_date, d.deadline,
+       arg_max(l.http_status, (l.landed_at, l.landing_id)) FILTER (WHERE l.landed_at < d.deadline) AS last_status,
+       min(l.landed_at) FILTER (WHERE l.http_status = 200) AS landed_at
+FROM due d LEFT JOIN feed_landings l ON l.feed = d.feed AND l.file_date = d.file_date
+WHERE d.deadline <= (SELECT max(landed_at) FROM feed_landings)
+GROUP BY ALL
+HAVING coalesce(min(l.landed_at) FILTER (WHERE l.http_status = 200) >= d.deadline, true)"""
+)
+
 STREAMING_RAW_ARCHIVE_SQL = INGEST_TRADES_FEED_SQL
 
 

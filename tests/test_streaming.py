@@ -9,7 +9,8 @@ from derivscreen.plans import streaming_jobs
 
 
 @pytest.mark.parametrize(
-    "name", ["streaming_feed_manifest", "streaming_raw_archive", "streaming_screen"]
+    "name",
+    ["streaming_feed_manifest", "streaming_missing_feed_alerts", "streaming_raw_archive", "streaming_screen"],
 )
 def test_streaming_job_matches_sql(spark, name):
     folder = tables("sf0.001")
@@ -83,3 +84,40 @@ def test_landing_status_resumes_with_new_attempts(spark, tmp_path):
     assert (row.attempts, row.copies, row.last_landed_at) == (3, 2, dt.datetime(2025, 4, 12, 9))
     batch = landing_status(spark.createDataFrame(first + second, schema)).collect()
     assert sorted(resumed.collect()) == sorted(batch)
+
+
+def test_a_missing_feed_is_alerted_once_and_without_an_attempt(spark, tmp_path):
+    import datetime as dt
+
+    from derivscreen.streaming.missing_feeds import MissingFeedAlerts
+
+    def at(day, hour):
+        return dt.datetime(2025, 4, day, hour)
+
+    # Made-up attempts. Friday the 11th is a holiday; Monday's trades are never tried, Tuesday's land late.
+    steps = [
+        [(1, "trades", 10, 200, at(10, 18)), (2, "bans", 10, 404, at(9, 20)), (3, "bans", 10, 200, at(10, 0))],
+        [(4, "bans", 15, 200, at(14, 23)), (5, "trades", 15, 500, at(15, 20))],
+        [(6, "trades", 15, 404, at(16, 0))],
+        [(7, "trades", 15, 200, at(16, 9))],
+        [(8, "trades", 15, 200, at(16, 10))],
+    ]
+    schema = "landing_id bigint, feed string, file_date date, http_status int, landed_at timestamp"
+    holidays = spark.createDataFrame([(dt.date(2025, 4, 11),)], "holiday date")
+    bans_10 = ("bans", 10, 404, at(10, 0))
+    bans_14 = ("bans", 14, None, None)
+    trades_14 = ("trades", 14, None, None)
+    expected = [
+        {bans_10},
+        {bans_10, bans_14, trades_14},
+        {bans_10, bans_14, trades_14, ("trades", 15, 500, None), ("bans", 16, None, None)},
+        {bans_10, bans_14, trades_14, ("trades", 15, 500, at(16, 9)), ("bans", 16, None, None)},
+    ]
+    for step, rows in enumerate(steps):
+        rows = spark.createDataFrame([(i, feed, dt.date(2025, 4, day), *rest) for i, feed, day, *rest in rows], schema)
+        rows.coalesce(1).write.parquet(str(tmp_path / "log" / str(step)))
+        for _ in range(2):  # the second run finds nothing new
+            job = MissingFeedAlerts(spark, str(tmp_path / "out"), rows.schema, holidays)
+            found = job.run(str(tmp_path / "log" / "*"), str(tmp_path / "checkpoint")).collect()
+            assert len(found) == len(expected[min(step, 3)])
+            assert {(r.feed, r.file_date.day, r.last_status, r.landed_at) for r in found} == expected[min(step, 3)]
