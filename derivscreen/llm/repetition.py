@@ -26,14 +26,16 @@ MAX_REPEATED_WORDS_PERCENT = 20
 # Limits of the suffix-array rule: share of characters in repeated passages, longest repeated passage.
 MAX_REPEATED_CHARS_PERCENT = 20
 MAX_REPEAT_WORDS = 100
+# Pairs of words that are compared in one step; bounds its memory.
+COMPARED_AT_ONCE = 1 << 20
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _LINE_SPACE = " \t\x0b\x0c\r"
 
 
-def sort_suffixes(words: np.ndarray, text_of: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... words; in the last array every rank is unique.
+def sort_suffixes(words: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all suffixes by their first word, and by all their words (these are unique).
 
     ``words`` are equal where two words are, ``text_of`` (ascending) names each word's text.
     """
@@ -41,9 +43,9 @@ def sort_suffixes(words: np.ndarray, text_of: np.ndarray) -> list[np.ndarray]:
     order = np.lexsort((words, text_of))
     new = np.ones(n, dtype=bool)
     new[1:] = (words[order][1:] != words[order][:-1]) | (text_of[order][1:] != text_of[order][:-1])
-    rank = np.empty(n, dtype=np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    levels, step = [rank], 1
+    symbols = np.empty(n, dtype=np.int64)
+    symbols[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    rank, step = symbols.copy(), 1
     tied = order[~(new & np.append(new[1:], True))]
     while len(tied):
         after = np.minimum(tied + step, n - 1)
@@ -57,31 +59,58 @@ def sort_suffixes(words: np.ndarray, text_of: np.ndarray) -> list[np.ndarray]:
         new = first_of_group.copy()
         new[1:] |= follow[1:] != follow[:-1]
         offset = np.maximum.accumulate(np.where(new, index, 0)) - np.maximum.accumulate(np.where(first_of_group, index, 0))
-        rank = rank.copy()
         rank[tied] = group + offset
-        levels.append(rank)
         tied = tied[~(new & np.append(new[1:], True))]
         step *= 2
-    return levels
+    return symbols, rank
+
+
+def common_prefixes(symbols: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many symbols the suffixes at ``a`` and ``b`` (never the same one) share from their start."""
+    n = len(symbols)
+    closed = np.append(symbols, -1)
+    common = np.zeros(len(a), dtype=np.int64)
+    alike, width = np.arange(len(a)), 1
+    while len(alike):
+        still = []
+        for part in np.array_split(alike, len(alike) * width // COMPARED_AT_ONCE + 1):
+            at = common[part][:, None] + np.arange(width)
+            same = closed[np.minimum(a[part][:, None] + at, n)] == closed[np.minimum(b[part][:, None] + at, n)]
+            whole = same.all(axis=1)
+            common[part] += np.where(whole, width, same.argmin(axis=1))
+            still.append(part[whole])
+        alike, width = np.concatenate(still), 2 * width
+    return common
 
 
 def longest_repeats(words: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    """Per word, the length in words of the longest passage starting there that occurs again in its text."""
+    """Per word, the length in words of the longest passage starting there that occurs again in its text.
+
+    A suffix and its neighbour in the order share one word less than the
+    suffixes one word earlier do, if the words before both are equal. So only
+    the other pairs are compared; their common prefixes add up to about
+    n log n words at most, and memory stays in proportion to the words.
+    """
     n = len(words)
-    levels = sort_suffixes(words, text_of)
+    symbols, rank = sort_suffixes(words, text_of)
     suffixes = np.empty(n, dtype=np.int64)
-    suffixes[levels[-1]] = np.arange(n)
-    alike = levels[0][suffixes[1:]] == levels[0][suffixes[:-1]]
-    a, b = suffixes[:-1][alike], suffixes[1:][alike]
-    common = np.zeros(len(a), dtype=np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        i, j = a + common, b + common
-        inside = np.maximum(i, j) < n
-        same = inside & (levels[k][np.minimum(i, n - 1)] == levels[k][np.minimum(j, n - 1)])
-        common[same] += 1 << k
-    out = np.zeros(n, dtype=np.int64)
-    np.maximum.at(out, a, common)
-    np.maximum.at(out, b, common)
+    suffixes[rank] = np.arange(n)
+    before = np.full(n, -1)
+    before[suffixes[1:]] = suffixes[:-1]
+
+    starts_text = np.ones(n, dtype=bool)
+    starts_text[1:] = text_of[1:] != text_of[:-1]
+    follows = ~starts_text & (before >= 0) & ~starts_text[before] & (text_of[before] == text_of)
+    earlier = np.roll(symbols, 1)
+    follows &= earlier == earlier[before]
+    compared = np.flatnonzero(~follows & (before >= 0))
+    shared = np.zeros(n, dtype=np.int64)
+    shared[compared] = common_prefixes(symbols, compared, before[compared])
+    source = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
+    shared = shared[source] - (np.arange(n) - source)
+
+    out = shared.copy()
+    out[suffixes[:-1]] = np.maximum(shared[suffixes[:-1]], shared[suffixes[1:]])
     return out
 
 
