@@ -50,7 +50,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_name(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def named_page(record: str | None) -> int | None:
+    """The page that a record name stands for; null for pages without an id."""
+    number = (record or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
+
+
+def encode_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One compressed record: a response with its payload, or a revisit with the response's headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
@@ -58,7 +68,7 @@ def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {record_name(page_id)}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -66,7 +76,7 @@ def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int
     ]
     if refers_to is not None:
         lines += [
-            f"WARC-Refers-To: <urn:page:{refers_to}>",
+            f"WARC-Refers-To: {record_name(refers_to)}",
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         ]
     packer = zlib.compressobj(3, wbits=31)
@@ -150,16 +160,21 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     """Write a record per row of ``pages(page_id, url, html)``; returns ``(path, records)`` of the packages.
 
     Payloads are the html in UTF-8, null as empty. Of equal payloads, the row
-    with the smallest id is the response and the others revisit it. Names are
-    unique per attempt, and only packages of finished tasks are returned.
+    with the smallest id is the response and the others revisit it, rows
+    without an id too. A repeated row with the response's own id is a response
+    as well, and so are equal payloads of which none has an id. Rows that share
+    an id but not the payload are judged apart. Names are unique per attempt,
+    and only packages of finished tasks are returned.
     """
     html = F.coalesce("html", F.lit(""))
-    payloads = pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
-    large = payloads.where(F.col("size") >= min_revisit_bytes)
+    pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"))
+    large = pages.where(F.octet_length(html) >= min_revisit_bytes).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     # Only ids and digests are shuffled to find the revisits; pages without one keep their place.
-    revisits = large.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
-    rows = pages.select("page_id", "url", "html").join(revisits.distinct(), "page_id", "left")
+    revisits = large.join(first, "digest").where("page_id > refers_to OR page_id IS NULL AND refers_to IS NOT NULL")
+    revisits = revisits.select(F.col("page_id").alias("id"), F.col("digest").alias("equal"), "refers_to").distinct()
+    same_row = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("equal"))
+    rows = pages.join(revisits, same_row, "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
@@ -218,13 +233,12 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
                 for size in part["sizes"]:
                     warc, http, payload = decode_record(data.read(size))
                     response = warc["WARC-Type"] == "response"
-                    refers_to = warc.get("WARC-Refers-To")
                     rows.append(
                         {
-                            "page_id": int(warc["WARC-Record-ID"][len("<urn:page:") : -1]),
+                            "page_id": named_page(warc["WARC-Record-ID"]),
                             "url": warc["WARC-Target-URI"],
                             "record_type": warc["WARC-Type"],
-                            "refers_to": int(refers_to[len("<urn:page:") : -1]) if refers_to else None,
+                            "refers_to": named_page(warc.get("WARC-Refers-To")),
                             "payload_bytes": len(payload) if response else int(http["Content-Length"]),
                             "payload_digest": payload_digest(payload)
                             if response

@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from derivscreen.llm import decontamination, mixture, near_duplicates, page_text, secrets, shards, token_counts, toxicity
-from derivscreen.llm.repetition import repetition_counts, repetition_of
+from derivscreen.llm.repetition import longest_repeats, repetition_counts, repetition_of
 from derivscreen.llm.web_archive import read_archives, write_archives
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,6 +197,20 @@ def test_repetition_equals_brute_force(texts):
         assert found["word_chars"][i] == sum(map(len, words))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), min_size=1, max_size=4))
+def test_longest_repeats_equal_brute_force(texts):
+    expected = []
+    for text in texts:
+        for i in range(len(text)):
+            lengths = range(len(text) - i, 0, -1)
+            again = (k for k in lengths if any(text[j : j + k] == text[i : i + k] for j in range(len(text) - k + 1) if j != i))
+            expected.append(next(again, 0))
+    text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    if expected:
+        assert longest_repeats(np.concatenate(texts).astype(np.uint64), text_of).tolist() == expected
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from(["a", "the", " ", "  ", "\n", "▁", "é", "日", "<s>", "x"]), max_size=12).map("".join))
 def test_prefix_counts_equal_encoding_every_prefix(text):
@@ -265,6 +280,21 @@ def test_archives_round_trip(spark, tmp_path):
     assert [(i, rows[i].refers_to) for i in (1, 3)] == [(1, 0), (3, 2)]
 
 
+def test_archives_keep_payloads_of_pages_with_null_and_repeated_ids(spark, tmp_path):
+    pages = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "c"), (1, "a")]
+    table = spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit(None).cast("string"))
+    read = read_archives(write_archives(table.withColumn("digest", F.lit("x")), str(tmp_path)), str(tmp_path)).collect()
+    found = Counter((r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload).decode()) for r in read)
+    assert found == {
+        (1, "response", None, "a"): 2,
+        (2, "revisit", 1, None): 1,
+        (2, "response", None, "b"): 1,
+        (None, "revisit", 1, None): 1,
+        (None, "response", None, "c"): 2,
+    }
+    assert read_archives(write_archives(table.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
+
+
 def host_texts(spark, pages):
     rows = [(i, f"http://host/{i}", page) for i, page in enumerate(pages)]
     found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
