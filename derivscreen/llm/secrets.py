@@ -3,9 +3,9 @@
 Credentials found by the patterns in any document are the labelled
 examples of a format. Their prefix tree is turned into a probabilistic
 automaton by merging states whose frequencies of ending and of going on with
-each character are compatible. Every other credential-like string is then
-scored by how much likelier a format is than ordinary text; strings of letters or of digits
-alone (long words, card and phone numbers) are no candidates.
+each character are compatible. Every other string of 16 or more characters
+that credentials may have is then scored by how much likelier a format is than
+ordinary text, which writes words, words in capitals, and numbers.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ ASSIGN = re.compile(
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
 # A format is learnt from up to this many distinct credentials.
 SAMPLE_CREDENTIALS = 1_000
@@ -146,10 +145,22 @@ class SecretFinder:
         self._ordinary = {character: -math.log2(n / total) for character, n in ordinary.items()}
         self._rare = -math.log2(1 / total)
 
+    def _ordinary_bits(self, candidate: str) -> float:
+        """Bits that ordinary text needs for a string, written in the cheapest way."""
+        ways = [candidate]
+        if candidate.isupper():
+            ways.append(candidate.lower())
+        bits = [sum(self._ordinary.get(character, self._rare) for character in way) for way in ways]
+        if candidate.upper() == candidate.lower():
+            bits.append(len(candidate) * math.log2(10))
+        return min(bits)
+
     def advantage(self, candidate: str) -> float:
         """Bits per character by which the likeliest format beats ordinary text."""
-        plain = sum(self._ordinary.get(character, self._rare) for character in candidate)
-        return max(((plain - form.bits(candidate)) / len(candidate) for form in self.formats), default=-math.inf)
+        if not self.formats:
+            return -math.inf
+        likeliest = min(form.bits(candidate) for form in self.formats)
+        return (self._ordinary_bits(candidate) - likeliest) / len(candidate)
 
     def spans(self, text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
         """Spans of the fixed patterns, and those of learnt formats outside them."""
@@ -157,9 +168,7 @@ class SecretFinder:
         added = [
             (m.start(), m.end(), "format")
             for m in CANDIDATE.finditer(text)
-            if DIGIT.search(m[0])
-            and LETTER.search(m[0])
-            and not any(start < m.end() and m.start() < end for start, end, _ in base)
+            if not any(start < m.end() and m.start() < end for start, end, _ in base)
             and self.advantage(m[0]) >= MIN_ADVANTAGE
         ]
         return base, added

@@ -257,6 +257,23 @@ def test_secrets_and_learnt_formats(spark):
     assert (rows[203].n_access, rows[203].spans) == (1, "access:0:20")
 
 
+def test_learnt_formats_find_bare_keys_and_leave_text_alone(spark):
+    # Made-up keys of two invented formats.
+    draw = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    symbols = letters + letters.upper() + "0123456789"
+    keys = [prefix + "".join(draw.choices(symbols, k=n)) for _ in range(150) for prefix, n in (("zk_live_", 24), ("", 40))]
+    plain = "The committee met on Monday, 4 May 2020, and it agreed on 17 of the 35 points of the plan. " * 20
+    clean = ["incomprehensibilities", "INCOMPREHENSIBILITIES", "4929384910690763", "2020-05-04.17-35-20", "mail8.example.com"]
+    clean += ["docs/archive/committee/minutes", "well-known-and-often-used", "----------------------"]
+    texts = [f'{plain} token = "{key}"' for key in keys[:200]] + [f"see {key} there" for key in keys[200:]] + clean
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r for r in secrets.find_secrets(docs, secrets.learn_formats(docs)).collect()}
+    found = [rows[i].spans == f"format:4:{4 + len(keys[i])}" for i in range(200, 300)]
+    assert sum(found) >= 95
+    assert [rows[i].spans for i in range(300, len(texts))] == [""] * len(clean)
+
+
 def test_a_credential_in_one_of_many_documents_gives_a_format(spark):
     ids = spark.range(20_001).withColumnRenamed("id", "doc_id")
     last = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
