@@ -64,7 +64,8 @@ def technical_indicators(underlying: DataFrame, activity: DataFrame) -> DataFram
     """Moving averages, Bollinger bands, RSI and volume ratio per symbol and date.
 
     Indicators need a full window: they are NULL until the symbol has
-    ``LONG_WINDOW`` (or ``RSI_WINDOW``) dates.
+    ``LONG_WINDOW`` (or ``RSI_WINDOW``) dates. A return from a close of 0 and
+    a ratio to a window without volume are NULL.
     """
     order = Window.partitionBy("symbol").orderBy("trade_date")
     rows = underlying.join(activity, ["symbol", "trade_date"], "full")
@@ -81,14 +82,14 @@ def technical_indicators(underlying: DataFrame, activity: DataFrame) -> DataFram
         "symbol",
         "trade_date",
         "close",
-        F.log(close / F.lag(close).over(order)).alias("return_1d"),
+        F.log(F.try_divide(close, F.lag(close).over(order))).alias("return_1d"),
         F.when(filled(SHORT_WINDOW), F.avg(close).over(_trailing(SHORT_WINDOW))).alias("sma_5"),
         F.when(filled(LONG_WINDOW), sma_long).alias("sma_20"),
         F.when(filled(LONG_WINDOW), sma_long + BOLLINGER_WIDTH * sd_long).alias("bollinger_upper"),
         F.when(filled(LONG_WINDOW), sma_long - BOLLINGER_WIDTH * sd_long).alias("bollinger_lower"),
         F.when(F.count(change).over(_trailing(RSI_WINDOW)) == RSI_WINDOW, _rsi(change, RSI_WINDOW)).alias("rsi_14"),
         "futures_volume",
-        (F.col("futures_volume") / vol_avg).alias("volume_ratio_20"),
+        F.try_divide("futures_volume", vol_avg).alias("volume_ratio_20"),
         "open_interest",
         "oi_change",
     )

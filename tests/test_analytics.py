@@ -53,3 +53,19 @@ def test_trends_and_signals_run_on_tables(spark):
     assert len(signals) == report_jobs.band_distribution_daily(spark, folder).toPandas().n_symbols.sum()
     indicators = report_jobs.technical_indicators(spark, folder).toPandas()
     assert indicators.groupby(["symbol", "trade_date"]).size().max() == 1
+
+
+def test_indicators_accept_zero_closes_and_volumes(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(3)]
+    # Made-up rows: the close drops to 0 and recovers, and the future trades only on the last day.
+    underlying = spark.createDataFrame(
+        [("AAA", day, close, 0.02) for day, close in zip(days, [5.0, 0.0, 5.0])],
+        "symbol string, trade_date date, close double, daily_volatility double",
+    )
+    activity = spark.createDataFrame(
+        [("AAA", day, volume, 10, 0) for day, volume in zip(days, [0, 0, 30])],
+        "symbol string, trade_date date, futures_volume bigint, open_interest bigint, oi_change bigint",
+    )
+    got = analytics.technical_indicators(underlying, activity).orderBy("trade_date").collect()
+    assert [row.return_1d for row in got] == [None, None, None]
+    assert [row.volume_ratio_20 for row in got] == [None, None, 3.0]
