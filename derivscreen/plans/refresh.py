@@ -3,7 +3,7 @@
 ``refresh_history`` screens the requested dates and upserts the rows into
 the monthly CSV and Parquet history (and optionally the result table),
 after checking them against the table's constraints. ``resume_backfill``
-does the same one month of requests at a time and records each finished
+folds the rows in one month of requests at a time and records each finished
 month, so a stopped backfill resumes at the first unfinished month.
 """
 
@@ -48,6 +48,28 @@ def check_batch(batch: DataFrame) -> None:
         raise InvalidBatch(f"screen rows break result-table constraints, e.g. {sample}")
 
 
+def screen_batch(spark: SparkSession, inputs: ScreenInputs) -> DataFrame:
+    """The screen's rows for ``inputs.requests``, computed once and stored."""
+    run = DailyScreen(spark, inputs)
+    batch = run.result.checkpoint(eager=True)
+    run.release()
+    return batch
+
+
+def fold_batch(
+    batch: DataFrame,
+    csv_history: MonthlyHistory,
+    parquet_history: MonthlyHistory,
+    table: ResultTable | None = None,
+) -> None:
+    """Check stored screen rows and upsert them into every history store."""
+    check_batch(batch)
+    csv_history.upsert(batch)
+    parquet_history.upsert(batch)
+    if table is not None:
+        table.upsert(h.conform(batch))
+
+
 def refresh_history(
     spark: SparkSession,
     inputs: ScreenInputs,
@@ -61,14 +83,7 @@ def refresh_history(
     same inputs changes nothing; an empty batch leaves the history as it
     was.
     """
-    run = DailyScreen(spark, inputs)
-    batch = run.result.checkpoint(eager=True)
-    run.release()
-    check_batch(batch)
-    csv_history.upsert(batch)
-    parquet_history.upsert(batch)
-    if table is not None:
-        table.upsert(h.conform(batch))
+    fold_batch(screen_batch(spark, inputs), csv_history, parquet_history, table)
     return typed_history(parquet_history.read())
 
 
@@ -94,24 +109,24 @@ def resume_backfill(
 ) -> DataFrame:
     """Refresh the history one month of requests at a time, oldest first.
 
-    After each month is written it is appended to the ``ledger`` folder; a
-    rerun skips recorded months and redoes a partly written month
-    completely (the upsert is idempotent). ``max_months`` stops after that
-    many months, as an interrupted run would. Returns the Parquet history.
+    Requested dates are screened independently of each other, so one screen
+    serves all months that this call refreshes. After each month is written
+    it is appended to the ``ledger`` folder; a rerun skips recorded months
+    and redoes a partly written month completely (the upsert is idempotent).
+    ``max_months`` stops after that many months, as an interrupted run would.
+    Returns the Parquet history.
     """
     requests = inputs.requests.withColumn("_month", year_month("request_date"))
     months = sorted(r[0] for r in requests.select("_month").distinct().collect())
     done = finished_months(spark, ledger)
-    processed = 0
-    for month in months:
-        if month in done:
-            continue
-        if max_months is not None and processed >= max_months:
-            break
-        month_inputs = replace(inputs, requests=requests.where(F.col("_month") == month).drop("_month"))
-        refresh_history(spark, month_inputs, csv_history, parquet_history)
-        spark.createDataFrame([(month,)], "year_month string").select(
-            "year_month", F.current_timestamp().alias("finished_at")
-        ).write.mode("append").parquet(ledger)
-        processed += 1
+    pending = [month for month in months if month not in done][:max_months]
+    if pending:
+        asked = requests.where(F.col("_month").isin(pending)).drop("_month")
+        batch = screen_batch(spark, replace(inputs, requests=asked))
+    for month in pending:
+        fold_batch(batch.where(year_month("request_date") == month), csv_history, parquet_history)
+        finished = spark.range(0, 1, 1, 1).select(
+            F.lit(month).alias("year_month"), F.current_timestamp().alias("finished_at")
+        )
+        finished.write.mode("append").parquet(ledger)
     return typed_history(parquet_history.read())

@@ -31,18 +31,22 @@ def latest_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
 
 
-def keep_current(lines: DataFrame, raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def keep_current(
+    lines: DataFrame, raw: DataFrame, latest: DataFrame | None = None, repeats: bool = False
+) -> DataFrame:
     """Rows of ``lines`` from their file's latest copy, one per ``(src_file, line_no)``.
 
     ``lines`` is ``raw`` or a row-filtered projection of it that still
     carries ``src_file``, ``landed_at`` and ``line_no``; the latest copy is
     always judged on the whole of ``raw``. Rows equal in ``src_file``,
     ``landed_at`` and ``line_no`` are copies of one line, so a ``distinct``
-    over the projection (a hash aggregate) removes the repeats.
+    over the projection (a hash aggregate) removes the repeats. With
+    ``repeats`` they stay, for callers that take one line per key anyway.
     """
     if latest is None:
         latest = broadcast_small(latest_copies(raw))
-    return lines.join(latest, ["src_file", "landed_at"], "left_semi").distinct()
+    current = lines.join(latest, ["src_file", "landed_at"], "left_semi")
+    return current if repeats else current.distinct()
 
 
 def restrict_to_dates(raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str) -> DataFrame:
@@ -114,10 +118,8 @@ def scoped_latest_copies(
     raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str, keep: list[DataFrame] | None = None
 ) -> DataFrame:
     """Latest copy of each file whose name date is in ``dates``, with that date; measured and broadcast."""
-    scoped = restrict_to_dates(raw, fmt, dates, date_col)
-    return broadcast_small(
-        scoped.groupBy("src_file", date_col).agg(F.max("landed_at").alias("landed_at")), keep=keep
-    )
+    files = restrict_to_dates(latest_copies(raw), fmt, dates, date_col)
+    return broadcast_small(files.select("src_file", date_col, "landed_at"), keep=keep)
 
 
 def current_trade_lines(
