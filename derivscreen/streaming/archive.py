@@ -52,12 +52,13 @@ class CopyArchive:
         )
         rows = (
             batch.join(F.broadcast(fresh), ["src_file", "landed_at"], "left_semi")
-            .distinct()
             .withColumn("file_date", file_date("src_file", self.date_format))
             .withColumn("epoch", F.lit(epoch).cast("bigint"))
         )
         (
+            # Copies of a line share a range, so the lines are shuffled once.
             rows.repartitionByRange("file_date", "src_file", "line_no")
+            .distinct()
             .sortWithinPartitions("file_date", "src_file", "line_no")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -71,12 +72,17 @@ class CopyArchive:
         """Distinct dates ``d`` of the archived files, from the index alone."""
         return self.index().select(file_date("src_file", self.date_format).alias("d")).where("d is not null").distinct()
 
-    def current(self, dates: DataFrame | None = None) -> DataFrame:
+    def latest(self) -> DataFrame:
+        """``(src_file, landed_at)`` of every file's newest copy, from the index alone."""
+        return F.broadcast(feeds.latest_copies(self.index()))
+
+    def lines(self, dates: DataFrame | None = None) -> DataFrame:
         """Archived raw rows of every file's newest copy, in the landed table's columns.
 
-        With ``dates`` (one column), only the partitions of these file dates are read.
+        A line that arrived in several batches comes once per batch, as in a
+        landed table. With ``dates`` (one column), only the partitions of
+        these file dates are read.
         """
-        latest = F.broadcast(self.index().groupBy("src_file").agg(F.max("landed_at").alias("landed_at")))
         try:
             stored = StructType(self.schema.fields + [StructField("file_date", DateType()), StructField("epoch", LongType())])
             rows = self.spark.read.schema(stored).parquet(f"{self.root}/rows")
@@ -84,7 +90,11 @@ class CopyArchive:
             return self.spark.createDataFrame([], self.schema)
         if dates is not None:
             rows = rows.join(dates.toDF("file_date"), "file_date", "left_semi")
-        return rows.join(latest, ["src_file", "landed_at"], "left_semi").select(*self.schema.fieldNames()).distinct()
+        return rows.join(self.latest(), ["src_file", "landed_at"], "left_semi").select(*self.schema.fieldNames())
+
+    def current(self, dates: DataFrame | None = None) -> DataFrame:
+        """The archived ``lines``, each once."""
+        return self.lines(dates).distinct()
 
 
 def run_archive(
@@ -118,5 +128,4 @@ def run_archive(
 
 def archived_trades(archive: CopyArchive) -> DataFrame:
     """The archived trades as the typed contract table (bad expiries left out)."""
-    raw = archive.current()
-    return feeds.ingest_trades(raw)
+    return feeds.ingest_trades(archive.lines(), latest=archive.latest())
