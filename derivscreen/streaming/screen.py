@@ -1,8 +1,8 @@
 """Screen each trade date as its feed files land.
 
 One streaming query reads the three landed feeds as a single stream (each
-row carries its feed and its columns as JSON, so micro-batches follow the
-landing order across feeds). Every micro-batch
+row carries its feed and that feed's own typed columns, so micro-batches
+follow the landing order across feeds). Every micro-batch
 
 1. archives the newest copy of each file it carries (``CopyArchive``);
 2. finds the dates whose inputs changed: those of any archived trades file
@@ -22,6 +22,8 @@ last committed batch.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,14 +69,10 @@ class StreamingScreen:
         batch = batch.persist()
         touched = {}
         for feed in FEED_TABLES:
-            rows = (
-                batch.where(F.col("feed") == feed)
-                .select(F.from_json("payload", self.schemas[feed]).alias("r"))
-                .select("r.*")
-                .persist()
+            rows = batch.where(F.col("feed") == feed).select(
+                *(F.col(f"{feed}_{name}").alias(name) for name in self.schemas[feed].fieldNames())
             )
             touched[feed] = self.archives[feed].add(rows, epoch)
-            rows.unpersist()
         changed = {feed: files.select("file_date").where("file_date is not null") for feed, files in touched.items()}
         # Every date with trades is screened; those whose trading day or ban list changed are derived again.
         screened = self.archives["trades"].file_dates().select(F.col("d").alias("request_date")).checkpoint(eager=True)
@@ -101,9 +99,9 @@ class StreamingScreen:
         )
         trade_dates = affected.select("trade_date").distinct()
         inputs = ScreenInputs(
-            trades=self.archives["trades"].current(trade_dates),
-            volatility=self.archives["volatility"].current(trade_dates),
-            ban_lines=self.archives["bans"].current(affected.select("ban_date").distinct()),
+            trades=self.archives["trades"].lines(trade_dates),
+            volatility=self.archives["volatility"].lines(trade_dates),
+            ban_lines=self.archives["bans"].lines(affected.select("ban_date").distinct()),
             holidays=self.holidays,
             requests=requests,
         )
@@ -131,10 +129,10 @@ class StreamingScreen:
             streams.append(
                 reader.parquet(sources[feed]).select(
                     F.lit(feed).alias("feed"),
-                    F.to_json(F.struct(*self.schemas[feed].fieldNames())).alias("payload"),
+                    *(F.col(name).alias(f"{feed}_{name}") for name in self.schemas[feed].fieldNames()),
                 )
             )
-        union = streams[0].unionByName(streams[1]).unionByName(streams[2])
+        union = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         query = (
             union.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)

@@ -6,6 +6,9 @@ import pytest
 
 from table_checks import assert_same_rows, duck, tables
 from derivscreen.plans import streaming_jobs
+from derivscreen.sources.tables import read_table
+from derivscreen.streaming.archive import CopyArchive, archived_trades
+from derivscreen.streaming.screen import StreamingScreen
 
 
 @pytest.mark.parametrize(
@@ -121,3 +124,17 @@ def test_a_missing_feed_is_alerted_once_and_without_an_attempt(spark, tmp_path):
             found = job.run(str(tmp_path / "log" / "*"), str(tmp_path / "checkpoint")).collect()
             assert len(found) == len(expected[min(step, 3)])
             assert {(r.feed, r.file_date.day, r.last_status, r.landed_at) for r in found} == expected[min(step, 3)]
+
+
+def test_archived_trades_read_only_the_columns_they_return(spark, tmp_path):
+    raw = read_table(spark, tables("sf0.001"), "fo_trades")
+    archive = CopyArchive(spark, str(tmp_path), "trades", raw.schema)
+    archive.add(raw, 0)
+    assert "rmks" not in archived_trades(archive)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_screen_streams_typed_columns(spark, tmp_path, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(StreamingScreen, "process", lambda self, batch, epoch: seen.update(batch.dtypes))
+    streaming_jobs.streaming_screen(spark, tables("sf0.001"))
+    assert (seen["trades_landed_at"], seen["volatility_applicable_daily_vol"]) == ("timestamp", "double")
