@@ -26,8 +26,13 @@ DAYS_PER_YEAR = 365
 STRIKE_DECIMAL, CONTRACTS_DECIMAL = "decimal(20,6)", "decimal(17,0)"
 
 
-def _contracts(spark: SparkSession, tables_dir: str, instruments: tuple[str, ...], columns: dict[str, str]) -> DataFrame:
-    """Current trades lines of some instruments with a real expiry date; ``columns`` maps raw columns to names."""
+def _contracts(
+    spark: SparkSession, tables_dir: str, instruments: tuple[str, ...], columns: dict[str, str], repeats: bool = False
+) -> DataFrame:
+    """Current trades lines of some instruments with a real expiry date; ``columns`` maps raw columns to names.
+
+    With ``repeats``, a line that landed several times in one copy stays so.
+    """
     raw = read_table(spark, tables_dir, "fo_trades").where(strip_ws("fin_instrm_tp").isin(*instruments))
     # Copies of a file differ in their lines, so the latest one is judged on the whole table.
     latest = feeds.latest_copies(read_table(spark, tables_dir, "fo_trades"))
@@ -40,7 +45,7 @@ def _contracts(spark: SparkSession, tables_dir: str, instruments: tuple[str, ...
         parse_iso_date("xpry_dt").alias("contract_expiry"),
         *(F.col(old).alias(new) for old, new in columns.items()),
     ).where(F.col("contract_expiry").isNotNull())
-    current = feeds.keep_current(typed, raw, feeds.broadcast_small(latest))
+    current = feeds.keep_current(typed, raw, feeds.broadcast_small(latest), repeats)
     return current.drop("landed_at").withColumnRenamed("line_no", "source_order")
 
 
@@ -154,7 +159,7 @@ def option_implied_volatility(spark: SparkSession, tables_dir: str) -> DataFrame
 def option_max_pain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open puts and calls per symbol and expiry, and the strike at which settling would pay holders least."""
     columns = {"optn_tp": "option_type", "strk_pric": "strike", "opn_intrst": "open_interest"}
-    lines = _contracts(spark, tables_dir, OPTIONS, columns).where(
+    lines = _contracts(spark, tables_dir, OPTIONS, columns, repeats=True).where(
         F.col("option_type").isin("CE", "PE")
         & F.col("symbol").isNotNull()
         & _positive("strike")
@@ -162,13 +167,15 @@ def option_max_pain(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("open_interest") >= 0)
     )
     group = ["symbol", "trade_date", "contract_expiry"]
-    contracts = _last_per(lines, [*group, "option_type", "strike"], "open_interest")
-    count = F.col("open_interest").cast(CONTRACTS_DECIMAL)
 
-    def of_type(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("option_type") == name, count)), F.lit(0)).cast(CONTRACTS_DECIMAL)
+    def last_of_type(name: str) -> Column:
+        line = F.when(F.col("option_type") == name, F.struct("src_file", "source_order", "open_interest"))
+        return F.coalesce(F.max(line)["open_interest"], F.lit(0)).cast(CONTRACTS_DECIMAL)
 
-    strikes = contracts.groupBy(*group, "strike").agg(of_type("CE").alias("calls"), of_type("PE").alias("puts"))
+    # All steps work within a symbol's expiry, so one shuffle and one sort serve them.
+    strikes = lines.repartition(*group).groupBy(*group, "strike").agg(
+        last_of_type("CE").alias("calls"), last_of_type("PE").alias("puts")
+    )
     exact = F.col("strike").cast(STRIKE_DECIMAL)
     # An expiry lists a bounded ladder of strikes: calls below a strike and puts above it pay out.
     below = Window.partitionBy(*group).orderBy("strike").rowsBetween(Window.unboundedPreceding, -1)
