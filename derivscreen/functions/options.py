@@ -22,7 +22,10 @@ ROOT_TWO_PI = 2.5066282746310002
 
 # The widest deviation that is searched: beyond it a double cannot tell the price from its upper bound.
 MAX_DEVIATION = 40.0
-MAX_STEPS = 100
+# Steps come in blocks: a row that is done skips the blocks left.
+STEP_BLOCKS, BLOCK_STEPS = 10, 10
+# A step cubes the relative error: after one this small, the next would only move the last digits.
+LAST_STEP = 1e-6
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,9 +69,10 @@ def implied_volatility(price: Column, underlying: Column, strike: Column, years:
     """The yearly volatility at which a European option is worth ``price``.
 
     What the price holds beyond its intrinsic value is the price of the
-    option's out-of-the-money twin, which is solved for by Newton steps from
-    the point of inflection. A step that leaves the known bounds is replaced
-    by halving them. The caller keeps prices strictly between their bounds.
+    option's out-of-the-money twin, which is solved for by Halley steps (Newton
+    steps corrected for the curve's bend) from the point of inflection. A step
+    that leaves the known bounds is replaced by halving them. The caller keeps
+    prices strictly between their bounds.
     """
     intrinsic = F.greatest(F.when(is_call, underlying - strike).otherwise(strike - underlying), F.lit(0.0))
 
@@ -84,16 +88,23 @@ def implied_volatility(price: Column, underlying: Column, strike: Column, years:
             def narrowed(excess: Column) -> Column:
                 below = F.when(excess < 0, at).otherwise(now["below"])
                 above = F.when(excess < 0, now["above"]).otherwise(at)
-                d = F.log(low / high) / at + at / 2
-                slope = low * F.exp(-d * d / 2) / ROOT_TWO_PI
-                newton = at - excess / slope
+
+                def halley(d: Column) -> Column:
+                    slope = low * F.exp(-d * d / 2) / ROOT_TWO_PI
+                    # Where the slope vanishes there is no step, and the bounds are halved.
+                    return _let(F.try_divide(excess, slope), lambda newton: at - newton / (1 - bend(newton, d)))
+
+                def bend(newton: Column, d: Column) -> Column:
+                    return F.greatest(F.lit(-1.0), F.least(F.lit(0.5), newton * d * (d - at) / at / 2))
 
                 def moved(ends: Column) -> Column:
-                    inside = (ends["newton"] > ends["below"]) & (ends["newton"] < ends["above"])
-                    to = F.when(inside, ends["newton"]).otherwise((ends["below"] + ends["above"]) / 2)
-                    return _let(to, lambda new: state(ends["below"], ends["above"], new, F.abs(new - at) <= at * 1e-15))
+                    inside = (ends["next"] >= ends["below"]) & (ends["next"] <= ends["above"])
+                    to = F.when(inside, ends["next"]).otherwise((ends["below"] + ends["above"]) / 2)
+                    last = at * F.when(inside, LAST_STEP).otherwise(1e-15)
+                    return _let(to, lambda new: state(ends["below"], ends["above"], new, F.abs(new - at) <= last))
 
-                return _let(F.struct(below.alias("below"), above.alias("above"), newton.alias("newton")), moved)
+                following = _let(F.log(low / high) / at + at / 2, halley)
+                return _let(F.struct(below.alias("below"), above.alias("above"), following.alias("next")), moved)
 
             return F.when(now["done"], now).otherwise(
                 _let(out_of_the_money_price(low, high, at) - target, narrowed)
@@ -101,7 +112,11 @@ def implied_volatility(price: Column, underlying: Column, strike: Column, years:
 
         inflection = F.greatest(F.sqrt(2 * F.log(high / low)), F.lit(0.1))
         first = state(F.lit(0.0), F.lit(MAX_DEVIATION), inflection, F.lit(False))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), first, step)["at"]
+
+        def block(now: Column, _: Column) -> Column:
+            return F.when(now["done"], now).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(BLOCK_STEPS)), now, step))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(STEP_BLOCKS)), first, block)["at"]
 
     given = F.struct(
         F.least(underlying, strike).alias("low"),

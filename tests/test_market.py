@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from derivscreen.functions import options
 from derivscreen.functions.options import implied_volatility
 from derivscreen.operators import returns
 from derivscreen.plans import market_jobs
@@ -123,3 +124,16 @@ def test_partners_are_the_same_for_any_block_size(spark):
     parts = {r[:3]: r[3:] for r in map(tuple, returns.correlated_symbols(table, block_symbols=7).collect())}
     assert whole.keys() == parts.keys() and not any("S0" in key for key in whole)
     assert all(parts[key] == pytest.approx(value) for key, value in whole.items())
+
+
+def test_an_ordinary_option_needs_few_steps(spark, monkeypatch):
+    monkeypatch.setattr(options, "STEP_BLOCKS", 1)
+    monkeypatch.setattr(options, "BLOCK_STEPS", 4)
+    price = black_scholes(100.0, 104.0, 0.1, 0.3, True)
+    values = [F.lit(value) for value in (price, 100.0, 104.0, 0.1, True)]
+    assert spark.range(1).select(implied_volatility(*values)).first()[0] == pytest.approx(0.3, rel=1e-11)
+
+
+def test_one_shuffle_serves_the_positions_of_an_expiry(spark):
+    plan = market_jobs.option_max_pain(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
