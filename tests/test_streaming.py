@@ -137,4 +137,4 @@ def test_the_screen_streams_typed_columns(spark, tmp_path, monkeypatch):
     seen = {}
     monkeypatch.setattr(StreamingScreen, "process", lambda self, batch, epoch: seen.update(batch.dtypes))
     streaming_jobs.streaming_screen(spark, tables("sf0.001"))
-    assert (seen["trades_landed_at"], seen["volatility_applicable_daily_vol"]) == ("timestamp", "double")
+    assert (seen["trades_ttl_tradg_vol"], seen["volatility_applicable_daily_vol"]) == ("bigint", "double")
