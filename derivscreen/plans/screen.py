upsert_month_csv: the screen resolves its dates once and dates each file once

Symptom: The monthly upsert ran out of driver memory, and finding the latest file copies cost more than reading the trades themselves.
Evidence: The final plan had 3,254 steps, most of them resolving the same requested dates again; the filter on file dates had moved to the trades lines, so every line's file name was parsed.
Fix: The resolved dates are checkpointed once, and the latest copies, one row per file, are persisted before their names are parsed.
Effect: at 1 GB of input CPU 729 -> 579 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 136 MB; at 6 GB of input CPU 1955 -> 887 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 235 -> 137 MB; with hot keys, at 1 GB of input CPU 751 -> 516 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 235 -> 136 MB.

@@ -190,12 +190,18 @@ class DailyScreen:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """``request_date, trade_date, ban_date, run_date`` per distinct requested date."""
+        """``request_date, trade_date, ban_date, run_date`` per distinct requested date.
+
+        Nearly every later step reads these few rows, so they are stored:
+        otherwise each use would resolve the dates again, and the plans
+        would hold those steps many times over.
+        """
         runs = effective_requests(self.inputs.requests)
         resolved = (
             resolve_feed_dates(runs.select("request_date"), self.calendar)
             .join(runs, "request_date")
             .select("request_date", "trade_date", "ban_date", "run_date")
+            .checkpoint(eager=True)
         )
         return self.calendar.by_date(resolved, "request_date")
 

@@ -13,6 +13,7 @@ identical, so filtering first gives the same rows and shuffles less.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,8 +118,16 @@ def ingest_trades(
 def scoped_latest_copies(
     raw: DataFrame, fmt: str, dates: DataFrame | None, date_col: str, keep: list[DataFrame] | None = None
 ) -> DataFrame:
-    """Latest copy of each file whose name date is in ``dates``, with that date; measured and broadcast."""
-    files = restrict_to_dates(latest_copies(raw), fmt, dates, date_col)
+    """Latest copy of each file whose name date is in ``dates``, with that date; measured and broadcast.
+
+    The copies are persisted before their names are read: the optimizer
+    would move the date filter to the feed's lines and parse each line's
+    file name.
+    """
+    copies = latest_copies(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    if keep is not None:
+        keep.append(copies)
+    files = restrict_to_dates(copies, fmt, dates, date_col)
     return broadcast_small(files.select("src_file", date_col, "landed_at"), keep=keep)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from derivscreen.operators import history as h
 from derivscreen.operators.calendar import trading_calendar
 from derivscreen.plans.feed_jobs import ingest_trades_feed
+from derivscreen.sources.feeds import scoped_latest_copies
 from derivscreen.sources.history import MonthlyHistory
 from derivscreen.streaming.archive import CopyArchive
 
@@ -71,3 +72,14 @@ def test_restated_date_without_usable_lines_leaves_no_archived_rows(spark, tmp_p
         spark.createDataFrame(lines, schema).write.parquet(f"{folder}/fo_trades.parquet")
         counts.append(sorted(r.symbol for r in ingest_trades_feed(spark, folder, archive).collect()))
     assert counts == [["AAA", "BBB"], ["BBB"]]
+
+
+def test_latest_copies_leave_out_names_without_a_requested_date(spark):
+    first, second = dt.datetime(2025, 4, 24, 18), dt.datetime(2025, 4, 25, 9)
+    # Made-up file names: a restated file, a repeated line, another day, no date and no name.
+    lines = [("t_20250424.csv", first), ("t_20250424.csv", second), ("t_20250424.csv", second)]
+    lines += [("t_20250424_b.csv", None), ("t_20250425.csv", first), ("t.csv", first), (None, first)]
+    raw = spark.createDataFrame(lines, "src_file string, landed_at timestamp")
+    dates = spark.createDataFrame([(THURSDAY,), (None,)], "trade_date date")
+    found = scoped_latest_copies(raw, "yyyyMMdd", dates, "trade_date").collect()
+    assert sorted(map(tuple, found)) == [("t_20250424.csv", THURSDAY, second), ("t_20250424_b.csv", THURSDAY, None)]

@@ -29,3 +29,15 @@ def test_screen_plan_stays_in_the_jvm_and_prunes_columns(spark):
 def test_month_read_filters_before_parsing(spark):
     plan = formatted_plan(history_jobs.read_month_history(spark, tables("sf0.001"), "202501"))
     assert "PushedFilters" in plan and "year_month" in plan.split("PushedFilters", 1)[1].splitlines()[0]
+
+
+def test_requested_dates_are_resolved_once(spark):
+    plan = formatted_plan(screen.daily_screen(spark, tables("sf0.001")))
+    assert "fo_trades" in plan and "screen_requests" not in plan
+
+
+def test_file_names_are_read_once_per_file(spark):
+    run = screen.DailyScreen(spark, screen.ScreenInputs.load(spark, tables("sf0.001")))
+    plan = run.trade_files._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "fo_trades" in line]
+    assert scans and not any("regexp_extract" in line for line in scans)
