@@ -73,8 +73,11 @@ class CopyArchive:
         return self.index().select(file_date("src_file", self.date_format).alias("d")).where("d is not null").distinct()
 
     def latest(self) -> DataFrame:
-        """``(src_file, landed_at)`` of every file's newest copy, from the index alone."""
-        return F.broadcast(feeds.latest_copies(self.index()))
+        """``(src_file, landed_at)`` of every file's newest copy, from the index alone.
+
+        Lines without a landing time belong to no copy and are not archived.
+        """
+        return F.broadcast(feeds.latest_copies(self.index()).where("landed_at is not null"))
 
     def lines(self, dates: DataFrame | None = None) -> DataFrame:
         """Archived raw rows of every file's newest copy, in the landed table's columns.

@@ -22,7 +22,7 @@ last committed batch.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from derivscreen.operators.calendar import calendar_for_dates, resolve_feed_dates
 from derivscreen.plans.screen import RESULT_COLUMNS, DailyScreen, ScreenInputs
+from derivscreen.sources.feeds import scoped_latest_copies
 from derivscreen.streaming.archive import CopyArchive
 
 FEED_TABLES = {"trades": "fo_trades", "volatility": "fo_volatility", "bans": "fo_ban_lines"}
@@ -43,6 +44,30 @@ SCREEN_COLUMNS = {
 }
 
 
+class ArchiveScreen(DailyScreen):
+    """The daily screen over archived feeds, whose latest copies come from the archives' indexes, not their lines."""
+
+    def __init__(self, spark: SparkSession, inputs: ScreenInputs, archives: dict[str, CopyArchive]) -> None:
+        super().__init__(spark, inputs)
+        self.archives = archives
+
+    def _files(self, feed: str, dates: DataFrame, date_col: str) -> DataFrame:
+        archive = self.archives[feed]
+        return scoped_latest_copies(archive.latest(), archive.date_format, dates, date_col, keep=self._held)
+
+    @cached_property
+    def trade_files(self) -> DataFrame:
+        return self._files("trades", self.trade_dates, "trade_date")
+
+    @cached_property
+    def volatility_files(self) -> DataFrame:
+        return self._files("volatility", self.trade_dates, "trade_date")
+
+    @cached_property
+    def ban_files(self) -> DataFrame:
+        return self._files("bans", self.ban_dates, "ban_date")
+
+
 class StreamingScreen:
     """State folders of one streaming screen under ``root``."""
 
@@ -105,7 +130,7 @@ class StreamingScreen:
             holidays=self.holidays,
             requests=requests,
         )
-        run = DailyScreen(self.spark, inputs)
+        run = ArchiveScreen(self.spark, inputs, self.archives)
         (
             run.result.withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite")

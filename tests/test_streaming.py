@@ -6,9 +6,11 @@ import pytest
 
 from table_checks import assert_same_rows, duck, tables
 from derivscreen.plans import streaming_jobs
+from derivscreen.plans.screen import ScreenInputs
+from derivscreen.sources.feeds import latest_copies
 from derivscreen.sources.tables import read_table
 from derivscreen.streaming.archive import CopyArchive, archived_trades
-from derivscreen.streaming.screen import StreamingScreen
+from derivscreen.streaming.screen import ArchiveScreen, StreamingScreen
 
 
 @pytest.mark.parametrize(
@@ -138,3 +140,27 @@ def test_the_screen_streams_typed_columns(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(StreamingScreen, "process", lambda self, batch, epoch: seen.update(batch.dtypes))
     streaming_jobs.streaming_screen(spark, tables("sf0.001"))
     assert (seen["trades_ttl_tradg_vol"], seen["volatility_applicable_daily_vol"]) == ("bigint", "double")
+
+
+def test_the_index_names_the_latest_copies_without_reading_lines(spark, tmp_path):
+    import datetime as dt
+
+    day = dt.date(2025, 4, 10)
+    first, second = dt.datetime(2025, 4, 10, 18), dt.datetime(2025, 4, 11, 9)
+    # Made-up lines: a restated file, a repeated line, and lines without a landing time, a date or a name.
+    lines = [("t_20250410.csv", 1, first), ("t_20250410.csv", 1, second), ("t_20250410.csv", 1, second)]
+    lines += [("t_20250410_b.csv", 1, None), ("t.csv", 1, first), (None, 1, first)]
+    raw = spark.createDataFrame(lines, "src_file string, line_no int, landed_at timestamp")
+    archive = CopyArchive(spark, str(tmp_path), "trades", raw.schema)
+    archive.add(raw, 0)
+    stored = {tuple(r) for r in latest_copies(archive.lines()).collect()}
+    assert stored == {tuple(r) for r in archive.latest().collect() if r.src_file} == {
+        ("t_20250410.csv", second), ("t.csv", first)
+    }
+
+    requests = spark.createDataFrame(
+        [(0, day, first, day)], "request_id bigint, request_date date, requested_at timestamp, run_date date"
+    )
+    inputs = ScreenInputs(None, None, None, spark.createDataFrame([], "holiday date"), requests)
+    files = ArchiveScreen(spark, inputs, {"trades": archive}).trade_files
+    assert [tuple(r) for r in files.collect()] == [("t_20250410.csv", day, second)]
